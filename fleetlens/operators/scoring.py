@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions import clip, is_number, r2
+from fleetlens.operators.frames import attach_one_row
 
 DRIVER_METRICS = ["dispatch_compliance", "route_deviations", "unauthorized_stops",
                   "driven_km", "eta_difference", "unplanned_absences", "carbon_footprint",
@@ -113,7 +114,7 @@ def with_km_balance(drivers: DataFrame, stats: DataFrame, km_col: str = "driven_
     of one driver or equal mileage gets 0. ``stats`` is one row and is broadcast.
     """
     km = F.col(km_col)
-    joined = drivers.crossJoin(F.broadcast(stats))
+    joined = attach_one_row(drivers, stats)
     balance = F.when(is_number(km), F.col("_km_mean") - km)
     scaled = F.when(F.col("_km_std").isNull() | (F.col("_km_std") == 0), F.lit(0.0)).otherwise(
         clip(balance / F.col("_km_std") * _lit(5), -KM_SCALE_BOUND, KM_SCALE_BOUND))

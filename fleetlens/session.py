@@ -37,25 +37,22 @@ def build_session(app: str = "fleetlens", master: str | None = None,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
+    """The shared folder for lineage cuts and restart markers.
 
-    Jobs cut lineage and keep restart markers there, so it must be visible to
-    every executor; a missing setting is an error rather than a silent local path.
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) when the
+    cluster names one; otherwise a folder under the SQL warehouse, which is
+    shared storage wherever managed tables work.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if path:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(path)
-    else:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        path = _join(spark.conf.get("spark.sql.warehouse.dir"), "_fleetlens_checkpoints")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 
 def output_dir(spark: SparkSession, *parts: str) -> str:
-    """Folder for job outputs: ``spark.fleetlens.outputDir`` or ``<checkpoint dir>/fleetlens``."""
+    """Folder for job outputs: ``spark.fleetlens.outputDir``, else ``<checkpoint dir>/fleetlens``."""
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
         root = _join(checkpoint_dir(spark), "fleetlens")
@@ -63,6 +60,8 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
 
 
 def _join(root: str, *parts: str) -> str:
+    if root.startswith("file:"):
+        root = root[len("file:"):]
     if "://" in root:
         return "/".join([root.rstrip("/"), *parts])
     return os.path.join(root, *parts)

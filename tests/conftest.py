@@ -39,8 +39,9 @@ def spark(scratch):
     session = build_session("fleetlens-tests", master="local[4]", shuffle_partitions=8,
                             extra_conf={"spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+    if not (session.conf.get("spark.checkpoint.dir", None)
+            or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     session.conf.set("spark.fleetlens.outputDir", os.path.join(scratch, "out"))
     yield session
     session.stop()
