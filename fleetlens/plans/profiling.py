@@ -16,7 +16,7 @@ from fleetlens.operators.profiling import (column_stats, describe_columns, equal
                                            pearson_matrix)
 from fleetlens.operators.scoring import DRIVER_METRICS, ROUTE_METRICS
 from fleetlens.plans.scoring import SCORED_DRIVERS_SQL, scored_drivers
-from fleetlens.session import output_dir
+from fleetlens.plans.outputs import table_dir
 from fleetlens.sources.tables import KEYS, SCHEMAS, read_table
 
 FLEET_TABLES = ["depots", "drivers", "routes", "trips", "telemetry_reports", "routing_responses"]
@@ -196,7 +196,7 @@ def dataset_catalog(spark, data_dir) -> DataFrame:
     """One row per stored driver and route column with type, declared range,
     description and current row count; also written as one nested JSON document."""
     cat = catalog_of(spark, data_dir)
-    write_catalog_json(cat, output_dir(spark, dataset_tag(data_dir), "catalog"))
+    write_catalog_json(cat, table_dir(spark, data_dir, "catalog"))
     return cat
 
 
@@ -210,14 +210,6 @@ def write_catalog_json(catalog: DataFrame, path: str) -> None:
     doc.coalesce(1).write.mode("overwrite").json(path)
 
 
-def dataset_tag(data_dir: str) -> str:
-    """A stable folder name for outputs derived from one input folder."""
-    import hashlib
-    import os
-    norm = os.path.normpath(data_dir)
-    return f"{os.path.basename(norm) or 'data'}-{hashlib.sha1(norm.encode()).hexdigest()[:8]}"
-
-
 # ------------------------------------------------------------------ reference SQL
 
 TABLE_SHAPE_SQL = " UNION ALL ".join(

@@ -220,7 +220,7 @@ SCORED_DRIVERS_SQL = _driver_scores_sql(True)
 STANDALONE_DRIVER_SCORES_SQL = _driver_scores_sql(False)
 
 
-def _route_scores_sql() -> str:
+def _route_scores_sql(source: str | None = None) -> str:
     bd, var, km, speed = ("normalized_breakdown_rate", "time_variability_min",
                           "total_distance_km", "avg_speed_kmh")
     idx, fuel, steps = "avg_compliance_index", "fuel_efficiency_lt_km", "navigation_steps_count"
@@ -233,7 +233,7 @@ def _route_scores_sql() -> str:
     tier = ("CASE WHEN u > 0e0 AND u <= 40e0 THEN 'Easy' WHEN u > 40e0 AND u <= 60e0 THEN 'Medium' "
             "WHEN u > 60e0 AND u <= 80e0 THEN 'Hard' WHEN u > 80e0 AND u <= 100e0 THEN 'Expert' END")
     return f"""
-WITH cur AS {Q.latest('routes', 'route_id', 'updated_at')},
+WITH cur AS {source or Q.latest('routes', 'route_id', 'updated_at')},
 c1 AS (SELECT *, {Q.r2(danger)} AS peligrosity_score, {Q.r2(eff)} AS efficiency_score,
               {Q.r2(cplx)} AS operational_complexity_score FROM cur),
 c2 AS (SELECT *, {Q.clip('0.4e0 * efficiency_score + 0.3e0 * operational_complexity_score + 0.3e0 * peligrosity_score')} AS u FROM c1),
