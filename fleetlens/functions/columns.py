@@ -23,10 +23,24 @@ def is_number(x) -> Column:
     return c.isNotNull() & ~F.isnan(c)
 
 
-def clip(x, lo: float = 0.0, hi: float = 100.0) -> Column:
-    """Bound ``x`` to [lo, hi]; a null or NaN input gives null."""
+def clip(x, lo: float = 0.0, hi: float = 100.0, valid: Column | None = None) -> Column:
+    """Bound ``x`` to [lo, hi]; a null or NaN input gives null.
+
+    ``valid`` may state when ``x`` is a number in terms of its (cheap) inputs;
+    then ``x`` is referenced once, which keeps nested clips linear in size
+    when Catalyst substitutes them into pushed-down filters.
+    """
     c = _col(x)
-    return F.when(is_number(c), F.least(F.greatest(c, F.lit(float(lo))), F.lit(float(hi))))
+    ok = is_number(c) if valid is None else valid
+    return F.when(ok, F.least(F.greatest(c, F.lit(float(lo))), F.lit(float(hi))))
+
+
+def all_numbers(*cols: str) -> Column:
+    """True when every named column is neither null nor NaN."""
+    out = None
+    for c in cols:
+        out = is_number(c) if out is None else out & is_number(c)
+    return out
 
 
 def rnd(x, digits: int = 2) -> Column:
