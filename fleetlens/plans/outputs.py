@@ -16,8 +16,8 @@ def dataset_tag(data_dir: str) -> str:
     return f"{os.path.basename(norm) or 'data'}-{hashlib.sha1(norm.encode()).hexdigest()[:8]}"
 
 
-def table_dir(spark: SparkSession, data_dir: str, name: str) -> str:
-    return output_dir(spark, dataset_tag(data_dir), name)
+def table_dir(spark: SparkSession, data_dir: str, *names: str) -> str:
+    return output_dir(spark, dataset_tag(data_dir), *names)
 
 
 def save(spark: SparkSession, data_dir: str, name: str, df: DataFrame,

@@ -1,0 +1,45 @@
+"""Idempotent upsert of a batch into a partitioned Parquet table: newest version per key wins.
+
+Only the partitions the batch touches are read, merged and rewritten (dynamic
+partition overwrite), so a late or corrected row costs one partition, not the
+table. Running the same batch again leaves the table unchanged, which makes a
+replayed streaming epoch after a restart harmless.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetlens.operators.current import latest_per_key
+from fleetlens.session import checkpoint_dir
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+
+
+def upsert(batch: DataFrame, path: str, key: str, order: list[str], partition_col: str) -> None:
+    """Merge ``batch`` into the table at ``path`` (partitioned by ``partition_col``).
+
+    The key's partition value must not change between versions of a row.
+    """
+    spark = batch.sparkSession
+    checkpoint_dir(spark)
+    latest = latest_per_key(batch, key, order)
+    touched = [r[0] for r in latest.select(partition_col).distinct().collect()]
+    if not touched:
+        return
+    if table_exists(spark, path):
+        existing = spark.read.schema(latest.schema).parquet(path).where(
+            F.col(partition_col).isin(touched) | (F.col(partition_col).isNull() if None in touched else F.lit(False)))
+        merged = latest_per_key(existing.unionByName(latest), key, order)
+    else:
+        merged = latest
+    # Materialise before overwriting the partitions the merge just read.
+    merged = merged.checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
