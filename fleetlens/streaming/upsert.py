@@ -16,10 +16,18 @@ from fleetlens.session import checkpoint_dir
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """True once a write to ``path`` has committed.
+
+    A dynamic partition overwrite moves only partition folders out of its
+    staging folder (no ``_SUCCESS`` at the root), so any visible entry, i.e.
+    one not starting with ``_`` or ``.``, marks a committed table.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    if not fs.exists(hpath):
+        return False
+    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(hpath))
 
 
 def upsert(batch: DataFrame, path: str, key: str, order: list[str], partition_col: str) -> None:
