@@ -19,11 +19,16 @@ from fleetlens.plans.scoring import SCORED_DRIVERS_SQL, SCORED_ROUTES_SQL, score
 
 
 class MatchInputs:
-    """Eligible drivers and routes of one data folder, built lazily once."""
+    """Eligible drivers and routes of one data folder.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.drivers = M.eligible_drivers(scored_drivers(spark, data_dir))
-        self.routes = M.eligible_routes(scored_routes(spark, data_dir))
+    ``drivers`` and ``routes`` default to scoring the landed tables; a job passes
+    the scored tables it has already written instead.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, drivers: DataFrame | None = None,
+                 routes: DataFrame | None = None):
+        self.drivers = M.eligible_drivers(drivers if drivers is not None else scored_drivers(spark, data_dir))
+        self.routes = M.eligible_routes(routes if routes is not None else scored_routes(spark, data_dir))
 
 
 def compatibility_pairs(spark, data_dir) -> DataFrame:
@@ -112,7 +117,10 @@ def unassigned_drivers(spark, data_dir) -> DataFrame:
 
 def assignment_locations(spark, data_dir) -> DataFrame:
     x = MatchInputs(spark, data_dir)
-    a = M.optimal_assignment(x.drivers, x.routes)
+    return assignment_locations_of(x, M.optimal_assignment(x.drivers, x.routes))
+
+
+def assignment_locations_of(x: MatchInputs, a: DataFrame) -> DataFrame:
     loc = x.routes.select("route_id", "lat", "lon")
     return a.join(loc, "route_id").where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
         "route_id", "driver_id", "match_score", "lat", "lon")

@@ -102,7 +102,11 @@ def km_balancing_impact(spark, data_dir):
 
 def top_drivers(spark, data_dir, k: int = 10):
     """The ``k`` best drivers by adjusted score; ties go to the smaller id."""
-    d = scored_drivers(spark, data_dir).where(F.col("driver_score_adjusted").isNotNull())
+    return top_drivers_of(scored_drivers(spark, data_dir), k)
+
+
+def top_drivers_of(scored: DataFrame, k: int = 10) -> DataFrame:
+    d = scored.where(F.col("driver_score_adjusted").isNotNull())
     top = d.orderBy(F.desc("driver_score_adjusted"), F.asc("driver_id")).limit(k)
     return _ranked(top, ["driver_score_adjusted", "driver_id"], [True, False]).select(
         "rank", "driver_id", "driver_score_adjusted", "safety_score", "efficiency_score",
@@ -172,7 +176,10 @@ def routes_in_tier(spark, data_dir, tier: str = "Hard"):
 
 
 def tier_counts(spark, data_dir):
-    r = scored_routes(spark, data_dir)
+    return tier_counts_of(scored_routes(spark, data_dir))
+
+
+def tier_counts_of(r: DataFrame) -> DataFrame:
     return (r.groupBy("difficulty_tier").agg(F.count("*").alias("routes"))
             .orderBy(F.desc("routes"), F.asc_nulls_last("difficulty_tier")))
 
