@@ -36,18 +36,21 @@ def upsert(batch: DataFrame, path: str, key: str, order: list[str], partition_co
     The key's partition value must not change between versions of a row.
     """
     spark = batch.sparkSession
-    checkpoint_dir(spark)
     latest = latest_per_key(batch, key, order)
-    touched = [r[0] for r in latest.select(partition_col).distinct().collect()]
-    if not touched:
-        return
     if table_exists(spark, path):
-        existing = spark.read.schema(latest.schema).parquet(path).where(
-            F.col(partition_col).isin(touched) | (F.col(partition_col).isNull() if None in touched else F.lit(False)))
-        merged = latest_per_key(existing.unionByName(latest), key, order)
+        touched = [r[0] for r in latest.select(partition_col).distinct().collect()]
+        if not touched:
+            return
+        checkpoint_dir(spark)
+        in_touched = F.col(partition_col).isin([t for t in touched if t is not None])
+        if None in touched:
+            in_touched = in_touched | F.col(partition_col).isNull()
+        existing = spark.read.schema(latest.schema).parquet(path).where(in_touched)
+        # Materialise before overwriting the partitions the merge just read.
+        merged = latest_per_key(existing.unionByName(latest), key, order).checkpoint(eager=True)
     else:
         merged = latest
-    # Materialise before overwriting the partitions the merge just read.
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    # One writer per partition value, split by AQE where a value is large: few
+    # files per partition instead of one per shuffle task and value.
+    (merged.hint("rebalance", partition_col).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
