@@ -202,8 +202,16 @@ def tier_order_from_score(u: Column) -> Column:
 
 
 def tier_name(order: Column) -> Column:
-    """Tier name of a tier number (null stays null)."""
-    return F.element_at(F.array(*[F.lit(name) for name, _, _ in TIERS]), order)
+    """Tier name of a tier number (null stays null).
+
+    A CASE chain rather than an array lookup: a lookup by a null index is not
+    reliably null in generated code.
+    """
+    expr = None
+    for name, number, _ in TIERS:
+        cond = order == F.lit(number)
+        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
+    return expr
 
 
 def tier_of(u: Column) -> Column:

@@ -72,7 +72,7 @@ def route_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_report(scored: DataFrame) -> DataFrame:
     """Count, mean and spread of the route score, and routes per tier (all four listed)."""
     from fleetlens.operators.scoring import TIERS
-    tiers = scored.sparkSession.createDataFrame([(t,) for t in TIERS], "difficulty_tier string")
+    tiers = scored.sparkSession.createDataFrame([(name,) for name, _, _ in TIERS], "difficulty_tier string")
     per_tier = scored.groupBy("difficulty_tier").agg(F.count("*").alias("routes"))
     counts = tiers.join(F.broadcast(per_tier), "difficulty_tier", "left").select(
         "difficulty_tier", F.coalesce("routes", F.lit(0)).alias("routes"))
