@@ -47,8 +47,7 @@ def trips_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TRIPS_INGEST_SQL = """
-SELECT trip_id, driver_id, upper(trim(driver_id)) AS driver_key, route_id, vin, start_date, stop_date,
-       CAST(start_date AS DATE) AS trip_date, distance_km, total_fuel_liters, had_breakdown, ingested_at,
+SELECT *, upper(trim(driver_id)) AS driver_key, CAST(start_date AS DATE) AS trip_date,
        (distance_km IS NOT NULL AND start_date IS NOT NULL AND stop_date IS NOT NULL
         AND stop_date >= start_date AND distance_km > 0) AS valid
 FROM trips QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY ingested_at DESC) = 1"""
