@@ -60,13 +60,19 @@ def _kmeans_pp(x: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
 
 
 def _lloyd_local(x: np.ndarray, c: np.ndarray, iters: int) -> np.ndarray:
+    """Lloyd steps on an in-memory sample until no centre moves (or ``iters`` steps).
+
+    Distances use ``|x|^2 - 2 x.c + |c|^2`` (one matrix product) and means use
+    ``bincount``; the distributed steps that follow re-check every point exactly.
+    """
+    k, dims = c.shape
+    xx = (x * x).sum(axis=1)
     for _ in range(iters):
-        lab = np.argmin(((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2), axis=1)
-        new = c.copy()
-        for j in range(len(c)):
-            members = x[lab == j]
-            if len(members):
-                new[j] = members.mean(axis=0)
+        d2 = xx[:, None] - 2.0 * (x @ c.T) + (c * c).sum(axis=1)[None, :]
+        lab = np.argmin(d2, axis=1)
+        counts = np.bincount(lab, minlength=k)
+        sums = np.stack([np.bincount(lab, weights=x[:, j], minlength=k) for j in range(dims)], axis=1)
+        new = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], c)
         if np.array_equal(new, c):
             break
         c = new
@@ -123,7 +129,7 @@ def batched_kmeans(points: DataFrame, zcols: list[str], ks, restarts: int = 10,
             continue
         for r in range(restarts):
             rng = np.random.default_rng(seed * 100003 + k * 1009 + r)
-            models.append(_lloyd_local(sample, _kmeans_pp(sample, k, rng), 100))
+            models.append(_lloyd_local(sample, _kmeans_pp(sample, k, rng), max_iter))
             keys.append(k)
     offsets = np.cumsum([0] + [len(c) for c in models])
     centers = np.concatenate(models)
