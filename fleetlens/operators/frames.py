@@ -46,3 +46,46 @@ def ranked_top(df: DataFrame, k: int, order, name: str = "rank") -> DataFrame:
     """
     top = df.orderBy(*order).limit(k)
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def rank_within(df: DataFrame, group: list[str], value: str, name: str = "rank",
+                buckets: int = 64, accuracy: int = 10000) -> DataFrame:
+    """``rank()`` over ``group`` ordered by ``value`` ascending (NaN, then nulls, last),
+    without placing a whole group in one task.
+
+    Approximate percentiles cut each group into value buckets; a value equal to
+    a cut point gets a bucket of its own, so equal values always share a bucket
+    and buckets are ordered like their values. The rank is the number of rows in
+    lower buckets plus the rank inside the bucket. A single-valued bucket (a cut
+    point, NaN or null, however many rows it holds) needs no sort: all its rows
+    tie. Only the rows strictly between two cut points, about a ``1/buckets``
+    share of the group, meet in one window partition.
+    """
+    v = F.col(value)
+    finite = v.isNotNull() & ~F.isnan(v)
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = (df.where(finite).groupBy(*group)
+            .agg(F.percentile_approx(value, probs, accuracy).alias("_cuts")))
+    below = F.size(F.filter(F.col("_cuts"), lambda c: c < v))
+    on_cut = F.exists(F.col("_cuts"), lambda c: c == v)
+    bucket = (F.when(v.isNull(), F.lit(2 * buckets + 4))
+              .when(F.isnan(v), F.lit(2 * buckets + 3))
+              .otherwise(F.lit(2) * F.coalesce(below, F.lit(0))
+                         + F.when(F.coalesce(on_cut, F.lit(False)), F.lit(1)).otherwise(F.lit(0))))
+    tagged = join_null_safe(df, cuts, group, "left").withColumn("_bk", bucket).drop("_cuts")
+    single = (F.col("_bk") % F.lit(2) == F.lit(1)) | (F.col("_bk") >= F.lit(2 * buckets + 3))
+    counts = tagged.groupBy(*group, "_bk").agg(F.count("*").alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*group, "_bk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    inner = Window.partitionBy(*group, "_bk").orderBy(v.asc())
+    ties = tagged.where(single).withColumn("_local", F.lit(1))
+    mixed = tagged.where(~single).withColumn("_local", F.rank().over(inner))
+    ranked = join_null_safe(ties.unionByName(mixed), offsets, [*group, "_bk"], "inner")
+    return ranked.withColumn(name, (F.col("_off") + F.col("_local")).cast("int")).drop("_bk", "_local", "_off")
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where null matches null (still a hash join on the keys)."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import clip, driver_key, hms_to_seconds, safe_div
-from fleetlens.operators.frames import attach_one_row
+from fleetlens.operators.frames import attach_one_row, rank_within
 
 CO2_PER_LITRE = 2.68          # kg of CO2 per litre of diesel
 CARBON_SLOPE = 35.0           # carbon score points lost per kg CO2/km
@@ -102,8 +102,8 @@ def fleet_emissions(rollup: DataFrame, trips: DataFrame) -> DataFrame:
 def emissions_by_period(trips: DataFrame, period: str = "month") -> DataFrame:
     """CO2 per driver and period, the period's fleet rate, eco rank and trend.
 
-    The rank window covers one period's drivers (a driver list, not trips); the
-    trend window covers one driver's periods.
+    The eco rank is spread over value buckets of each period (``rank_within``),
+    so a busy month is not one task; the trend window covers one driver's periods.
     """
     if period not in ("month", "quarter", "year"):
         raise ValueError("period must be month, quarter or year")
@@ -115,12 +115,10 @@ def emissions_by_period(trips: DataFrame, period: str = "month") -> DataFrame:
     fleet = per.groupBy("period_start").agg(
         safe_div(F.sum("co2_kg"), F.sum("_km")).alias("fleet_co2_per_km"))
     per = per.join(fleet, "period_start")
-    rank_w = Window.partitionBy("period_start").orderBy(F.asc_nulls_last("co2_per_km"))
     trend_w = Window.partitionBy("driver_key").orderBy("period_start")
-    return per.select(
-        "driver_key", "period_start", "co2_kg", "co2_per_km", "fleet_co2_per_km",
-        F.rank().over(rank_w).cast("int").alias("eco_rank"),
-        (F.col("co2_per_km") - F.lag("co2_per_km").over(trend_w)).alias("trend"))
+    per = per.withColumn("trend", F.col("co2_per_km") - F.lag("co2_per_km").over(trend_w))
+    return rank_within(per, ["period_start"], "co2_per_km", "eco_rank").select(
+        "driver_key", "period_start", "co2_kg", "co2_per_km", "fleet_co2_per_km", "eco_rank", "trend")
 
 
 def co2_savings_projection(rollup: DataFrame, reduction: float = 0.2) -> DataFrame:
