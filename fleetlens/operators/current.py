@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 def latest_per_key(df: DataFrame, key: str, order_by: list[str] | str) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order_by`` tuple.
 
-    Rows that tie on the whole tuple are identical copies by contract of the
-    landed tables, so the choice between them does not matter; any remaining
+    Rows that tie on the whole tuple are identical copies, as the landed tables
+    promise, so the choice between them does not matter; any remaining
     columns still break ties deterministically because they sit in the struct.
     """
     order = [order_by] if isinstance(order_by, str) else list(order_by)

@@ -26,11 +26,25 @@ LATE_LIMIT = "90 days"
 
 
 def landed_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """The landed table ``name`` under ``data_dir`` as a file stream with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """The landed table ``name`` under ``data_dir`` as a file stream with its declared schema.
+
+    ``<data_dir>/<name>.parquet`` may be a landing folder that receives new part
+    files (each new file is picked up once) or a single landed file.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    folder = f"{data_dir.rstrip('/')}/{name}.parquet"
+    if _is_dir(spark, folder):
+        return reader.parquet(folder)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
 def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -53,14 +67,14 @@ def trip_upsert_handler(table_path: str):
     return handle
 
 
-def trips_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_stream_upsert(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Stream landed trips into the trip table, newest ``ingested_at`` per ``trip_id`` winning.
 
     Late rows (up to 90 days after the trip started) still land in their trip's
     date partition; only that partition is rewritten.
     """
     table = table_dir(spark, data_dir, "stream_trips")
-    run_to_end(landed_stream(spark, data_dir, "trips"), trip_upsert_handler(table),
+    run_to_end(landed_stream(spark, data_dir, "trips", max_files), trip_upsert_handler(table),
                table_dir(spark, data_dir, "_stream_checkpoints", "trips_upsert"))
     return spark.read.parquet(table).select(*STREAM_TRIP_COLUMNS)
 
@@ -119,12 +133,12 @@ def emissions_handler(spark: SparkSession, state_path: str, daily_path: str, dri
     return handle
 
 
-def daily_emissions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_emissions_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Daily fleet CO2 per depot, kept current as trips land, late or corrected."""
     drivers = current_drivers(read_table(spark, data_dir, "drivers")).select("driver_id", "depot_id").cache()
     state = table_dir(spark, data_dir, "stream_emission_trips")
     daily = table_dir(spark, data_dir, "stream_daily_emissions")
-    run_to_end(landed_stream(spark, data_dir, "trips"), emissions_handler(spark, state, daily, drivers),
+    run_to_end(landed_stream(spark, data_dir, "trips", max_files), emissions_handler(spark, state, daily, drivers),
                table_dir(spark, data_dir, "_stream_checkpoints", "daily_emissions"))
     if not table_exists(spark, daily):
         return spark.createDataFrame([], "trip_date date, depot_id bigint, trips bigint, distance_km double, "

@@ -63,3 +63,25 @@ def test_telemetry_stream_equals_batch(spark, data_root):
     _fresh_output(spark)
     got = SJ.telemetry_stream_ingest(spark, data_dir)
     assert_same(got, duck(data_dir), TQ.TELEMETRY_FEATURES_SQL, cols=got.columns)
+
+
+def test_stream_restart_with_new_files_equals_one_run(spark, data_root):
+    """Land the trips in three parts, stop after the first, restart: same final tables."""
+    from pyspark.sql import functions as F
+    from fleetlens.sources.tables import read_table
+    src = f"{data_root}/sf0.001"
+    landing = tempfile.mkdtemp(prefix="fleetlens-landing-")
+    trips = read_table(spark, src, "trips")
+    seconds = F.unix_micros(F.col("ingested_at").cast("timestamp"))
+    lo, hi = [r for r in trips.select(F.percentile(seconds, [1 / 3, 2 / 3])).first()[0]]
+    parts = [trips.where(seconds <= lo), trips.where((seconds > lo) & (seconds <= hi)), trips.where(seconds > hi)]
+    read_table(spark, src, "drivers").write.parquet(os.path.join(landing, "drivers.parquet"))
+    parts[0].coalesce(1).write.parquet(os.path.join(landing, "trips.parquet"))
+    _fresh_output(spark)
+    SJ.trips_stream_upsert(spark, landing, max_files=1)
+    SJ.daily_emissions_stream(spark, landing, max_files=1)
+    for p in parts[1:]:
+        p.coalesce(2).write.mode("append").parquet(os.path.join(landing, "trips.parquet"))
+    con = duck(src)
+    assert_same(SJ.trips_stream_upsert(spark, landing, max_files=1), con, SJ.TRIPS_STREAM_UPSERT_SQL)
+    assert_same(SJ.daily_emissions_stream(spark, landing, max_files=1), con, SJ.DAILY_EMISSIONS_STREAM_SQL)
