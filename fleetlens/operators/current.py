@@ -46,8 +46,16 @@ def current_routes(routes: DataFrame) -> DataFrame:
     return latest_per_key(routes, "route_id", "updated_at")
 
 
-def current_trips(trips: DataFrame) -> DataFrame:
-    """One row per ``trip_id``: the newest delivery by ``ingested_at``."""
+def current_trips(trips: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``trip_id``: the newest delivery by ``ingested_at``.
+
+    With ``columns``, only those (plus the key and arrival time) are carried:
+    deliveries equal in ``trip_id`` and ``ingested_at`` are identical, so the
+    projection does not change which values win, and the scan reads no more.
+    """
+    if columns:
+        keep = list(dict.fromkeys(["trip_id", "ingested_at", *columns]))
+        trips = trips.select(*keep)
     return latest_per_key(trips, "trip_id", "ingested_at")
 
 

@@ -18,6 +18,18 @@ CARBON_SLOPE = 35.0           # carbon score points lost per kg CO2/km
 TREES_PER_TONNE = 45.0        # trees absorbing one tonne of CO2 a year
 CAR_YEARS_PER_750_TONNES = 163.0
 
+# Trip columns each operator reads (besides trip_id and ingested_at). Selecting
+# them before the newest-delivery dedup lets the Parquet scan skip the rest.
+VALID_COLUMNS = ["start_date", "stop_date", "distance_km"]
+METRIC_COLUMNS = VALID_COLUMNS + ["engine_running_time", "harsh_braking_count", "total_fuel_liters",
+                                  "fuel_idling_liters", "cruise_control_km"]
+EMISSION_COLUMNS = VALID_COLUMNS + ["total_fuel_liters", "fuel_idling_liters"]
+ROLLUP_COLUMNS = ["driver_id", "distance_km", "total_fuel_liters", "start_date", "harsh_braking_count",
+                  "driver_support_score"]
+ROUTE_HISTORY_COLUMNS = ["route_id", "actual_time_minutes", "planned_time_minutes", "had_breakdown",
+                         "total_fuel_liters", "distance_km"]
+REACH_COLUMNS = ["route_id", "driver_id"]
+
 
 def duration_seconds(start: str = "start_date", stop: str = "stop_date"):
     return F.expr(f"timestampdiff(MICROSECOND, {start}, {stop})") / F.lit(1e6)

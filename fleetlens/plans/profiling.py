@@ -15,6 +15,7 @@ from fleetlens.operators.current import current_drivers, current_routes, current
 from fleetlens.operators.profiling import (column_stats, describe_columns, equal_width_histogram,
                                            pearson_matrix)
 from fleetlens.operators.scoring import DRIVER_METRICS, ROUTE_METRICS
+from fleetlens.operators.trips import VALID_COLUMNS
 from fleetlens.plans.scoring import SCORED_DRIVERS_SQL, scored_drivers
 from fleetlens.plans.outputs import table_dir
 from fleetlens.sources.tables import KEYS, SCHEMAS, read_table
@@ -117,7 +118,8 @@ TRIP_QUANTILES = [0.01, 0.25, 0.5, 0.75, 0.99]
 
 def trip_quantiles_approx(spark, data_dir, accuracy: int = 10000) -> DataFrame:
     """Approximate percentiles (rank error about n/accuracy) with bounded memory per column."""
-    t = valid_trips(current_trips(read_table(spark, data_dir, "trips"))).where(F.col("distance_km") > 0)
+    t = valid_trips(current_trips(read_table(spark, data_dir, "trips"), VALID_COLUMNS + ["total_fuel_liters"]))
+    t = t.where(F.col("distance_km") > 0)
     t = t.select("distance_km",
                  (F.lit(100.0) * F.col("total_fuel_liters") / F.col("distance_km")).alias("fuel_per_100km"),
                  (F.expr("timestampdiff(MICROSECOND, start_date, stop_date)") / F.lit(60e6))

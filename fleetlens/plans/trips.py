@@ -15,24 +15,24 @@ from fleetlens.plans.scoring import _route_scores_sql
 from fleetlens.sources.tables import read_table
 
 
-def _current_trips(spark, data_dir) -> DataFrame:
-    return current_trips(read_table(spark, data_dir, "trips"))
+def _current_trips(spark, data_dir, columns: list[str] | None = None) -> DataFrame:
+    return current_trips(read_table(spark, data_dir, "trips"), columns)
 
 
 def trip_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TR.trip_metrics(valid_trips(_current_trips(spark, data_dir)))
+    return TR.trip_metrics(valid_trips(_current_trips(spark, data_dir, TR.METRIC_COLUMNS)))
 
 
 def trip_emissions(spark, data_dir, slope: float = TR.CARBON_SLOPE) -> DataFrame:
-    return TR.trip_emissions(valid_trips(_current_trips(spark, data_dir)), slope)
+    return TR.trip_emissions(valid_trips(_current_trips(spark, data_dir, TR.EMISSION_COLUMNS)), slope)
 
 
 def route_history_features(spark, data_dir) -> DataFrame:
-    return TR.route_history_features(_current_trips(spark, data_dir))
+    return TR.route_history_features(_current_trips(spark, data_dir, TR.ROUTE_HISTORY_COLUMNS))
 
 
 def driver_rollup_frame(spark, data_dir) -> DataFrame:
-    return TR.driver_rollup(_current_trips(spark, data_dir))
+    return TR.driver_rollup(_current_trips(spark, data_dir, TR.ROLLUP_COLUMNS))
 
 
 def driver_rollup(spark, data_dir) -> DataFrame:
@@ -41,12 +41,12 @@ def driver_rollup(spark, data_dir) -> DataFrame:
 
 
 def fleet_emissions(spark, data_dir) -> DataFrame:
-    trips = _current_trips(spark, data_dir)
+    trips = _current_trips(spark, data_dir, TR.ROLLUP_COLUMNS)
     return TR.fleet_emissions(TR.driver_rollup(trips), trips)
 
 
 def emissions_by_period(spark, data_dir, period: str = "month") -> DataFrame:
-    return TR.emissions_by_period(_current_trips(spark, data_dir), period)
+    return TR.emissions_by_period(_current_trips(spark, data_dir, TR.ROLLUP_COLUMNS), period)
 
 
 def co2_savings_projection(spark, data_dir, reduction: float = 0.2) -> DataFrame:
@@ -60,7 +60,7 @@ def trip_co2_estimate(spark, data_dir) -> DataFrame:
 
 
 def route_driver_reach_approx(spark, data_dir) -> DataFrame:
-    return TR.route_driver_reach(_current_trips(spark, data_dir))
+    return TR.route_driver_reach(_current_trips(spark, data_dir, TR.REACH_COLUMNS))
 
 
 def route_static_features(spark, data_dir) -> DataFrame:
