@@ -54,6 +54,21 @@ def r2(x) -> Column:
     return rnd(x, 2)
 
 
+def fixed(x, digits: int = 2) -> Column:
+    """Text of ``x`` with ``digits`` decimals, after ``rnd`` (NumPy's rounding).
+
+    Python's own format rounds the exact binary value instead, so the two can
+    differ in the last digit where ``x * 10**digits`` lands on a half (2.675).
+    """
+    c = _col(x)
+    return F.when(c.isNotNull(), F.format_string(f"%.{digits}f", rnd(c, digits)))
+
+
+def signed_fixed(x, digits: int = 2) -> Column:
+    """Like ``fixed`` with a leading plus sign above zero only (``+3.20``, ``0.00``, ``-1.50``)."""
+    return F.concat(F.when(_col(x) > F.lit(0), F.lit("+")).otherwise(F.lit("")), fixed(x, digits))
+
+
 def safe_div(num, den) -> Column:
     """``num / den``, null when the divisor is zero or null (never an ANSI error)."""
     return F.try_divide(_col(num), _col(den))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions import signed_fixed
 from fleetlens.operators import matching as M
 from fleetlens.operators import segmentation as SG
 from fleetlens.operators.current import current_drivers, current_routes
@@ -132,7 +133,8 @@ def dashboard(spark: SparkSession, data_dir: str, histogram_bins: int = 40) -> D
     x = MQ.MatchInputs(spark, data_dir, drivers, routes)
     detail = _stored(spark, data_dir, "assignments")
     pairs = _stored(spark, data_dir, "assignment_pairs")
-    save(spark, data_dir, "dashboard_top_matches", MQ.top_matches_of(detail))
+    fit = F.concat(signed_fixed("score_difference"), F.lit(" points"))
+    save(spark, data_dir, "dashboard_top_matches", MQ.top_matches_of(detail).withColumn("fit", fit))
     save(spark, data_dir, "dashboard_top_drivers", SQ.top_drivers_of(drivers))
     save(spark, data_dir, "dashboard_tier_counts", SQ.tier_counts_of(routes))
     save(spark, data_dir, "dashboard_map_points", MQ.assignment_locations_of(x, pairs))
