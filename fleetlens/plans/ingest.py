@@ -27,12 +27,44 @@ def prepare_trips(trips: DataFrame) -> DataFrame:
 
 
 def ingest_trips(spark: SparkSession, batch: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Upsert a landed batch: newest ``ingested_at`` per ``trip_id`` wins; invalid rows
-    stay in the table flagged and are also kept, with a reason, in the quarantine."""
-    prepared = prepare_trips(batch)
-    upsert(prepared.drop("reason"), table_path, "trip_id", ["ingested_at"], "trip_date")
-    bad = prepared.where(~F.col("valid"))
-    upsert(bad, quarantine_path, "trip_id", ["ingested_at"], "trip_date")
+    """Upsert a landed batch: newest ``ingested_at`` per ``trip_id`` wins.
+
+    Invalid current rows stay in the table flagged; the quarantine then holds,
+    for every partition the batch touched, the current rows that are invalid
+    with the reason. A trip corrected into a valid row leaves the quarantine
+    once its partition is rewritten.
+    """
+    touched = upsert(prepare_trips(batch), table_path, "trip_id", ["ingested_at"], "trip_date")
+    if touched == []:
+        return
+    table = spark.read.parquet(table_path)
+    if touched is not None:
+        days = [t for t in touched if t is not None]
+        table = table.where(F.col("trip_date").isin(days))
+    bad = table.where(~F.col("valid"))
+    (bad.hint("rebalance", "trip_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("trip_date").parquet(quarantine_path))
+    if touched is None:
+        return
+    # A touched day whose trips are all valid now writes no rows above, so its
+    # earlier quarantine partition (if any) is overwritten with nothing here.
+    still_bad = {r[0] for r in bad.select("trip_date").distinct().collect()}
+    stale = set(_partition_values(spark, quarantine_path, "trip_date")) & {str(d) for d in days if d not in still_bad}
+    empty = spark.createDataFrame([], bad.drop("trip_date").schema)
+    for day in sorted(stale):
+        empty.write.mode("overwrite").parquet(f"{quarantine_path}/trip_date={day}")
+
+
+def _partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of ``column`` that have a partition folder under ``path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    prefix = f"{column}="
+    return [st.getPath().getName()[len(prefix):] for st in fs.listStatus(hpath)
+            if st.isDirectory() and st.getPath().getName().startswith(prefix)]
 
 
 def trips_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +74,7 @@ def trips_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
                  table_dir(spark, data_dir, TRIP_QUARANTINE))
     cols = ["trip_id", "driver_id", "driver_key", "route_id", "vin", "start_date", "stop_date", "trip_date",
             "distance_km", "total_fuel_liters", "had_breakdown", "ingested_at", "valid"]
-    table = spark.read.parquet(path)
+    table = spark.read.parquet(path).drop("reason")
     return table.select(*cols, *[c for c in table.columns if c not in cols])
 
 

@@ -30,17 +30,19 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(hpath))
 
 
-def upsert(batch: DataFrame, path: str, key: str, order: list[str], partition_col: str) -> None:
+def upsert(batch: DataFrame, path: str, key: str, order: list[str], partition_col: str) -> list | None:
     """Merge ``batch`` into the table at ``path`` (partitioned by ``partition_col``).
 
     The key's partition value must not change between versions of a row.
+    Returns the partition values rewritten, or None when the table was created
+    (every partition is new).
     """
     spark = batch.sparkSession
     latest = latest_per_key(batch, key, order)
     if table_exists(spark, path):
         touched = [r[0] for r in latest.select(partition_col).distinct().collect()]
         if not touched:
-            return
+            return []
         checkpoint_dir(spark)
         in_touched = F.col(partition_col).isin([t for t in touched if t is not None])
         if None in touched:
@@ -49,8 +51,9 @@ def upsert(batch: DataFrame, path: str, key: str, order: list[str], partition_co
         # Materialise before overwriting the partitions the merge just read.
         merged = latest_per_key(existing.unionByName(latest), key, order).checkpoint(eager=True)
     else:
-        merged = latest
+        merged, touched = latest, None
     # One writer per partition value, split by AQE where a value is large: few
     # files per partition instead of one per shuffle task and value.
     (merged.hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
+    return touched

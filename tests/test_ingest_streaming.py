@@ -85,3 +85,30 @@ def test_stream_restart_with_new_files_equals_one_run(spark, data_root):
     con = duck(src)
     assert_same(SJ.trips_stream_upsert(spark, landing, max_files=1), con, SJ.TRIPS_STREAM_UPSERT_SQL)
     assert_same(SJ.daily_emissions_stream(spark, landing, max_files=1), con, SJ.DAILY_EMISSIONS_STREAM_SQL)
+
+
+def test_corrected_trip_leaves_the_quarantine(spark):
+    from fleetlens.sources.tables import TRIPS
+    out = tempfile.mkdtemp(prefix="fleetlens-quarantine-")
+    table, quarantine = os.path.join(out, "t"), os.path.join(out, "q")
+
+    def batch(rows):
+        base = {f.name: None for f in TRIPS.fields}
+        full = [{**base, **r} for r in rows]
+        return spark.createDataFrame([tuple(r[f.name] for f in TRIPS.fields) for r in full], TRIPS)
+
+    import datetime as dt
+    start, stop = dt.datetime(2024, 5, 1, 8), dt.datetime(2024, 5, 1, 12)
+    # Made-up trips: trip 1 first arrives without a distance, trip 2 is fine.
+    first = batch([{"trip_id": 1, "vin": "V1", "start_date": start, "stop_date": stop, "distance_km": None,
+                    "ingested_at": dt.datetime(2024, 5, 2)},
+                   {"trip_id": 2, "vin": "V2", "start_date": start, "stop_date": stop, "distance_km": 50.0,
+                    "ingested_at": dt.datetime(2024, 5, 2)}])
+    I.ingest_trips(spark, first, table, quarantine)
+    assert [r.trip_id for r in spark.read.parquet(quarantine).collect()] == [1]
+    assert spark.read.parquet(quarantine).first().reason == "missing distance"
+    fix = batch([{"trip_id": 1, "vin": "V1", "start_date": start, "stop_date": stop, "distance_km": 80.0,
+                  "ingested_at": dt.datetime(2024, 5, 3)}])
+    I.ingest_trips(spark, fix, table, quarantine)
+    assert spark.read.parquet(table).where("valid").count() == 2
+    assert spark.read.parquet(quarantine).count() == 0
