@@ -39,3 +39,15 @@ def test_r2_rounds_half_to_even_like_numpy(spark):
     got = [r.r for r in df.select(r2("x").alias("r")).orderBy("x").collect()]
     want = [float(np.round(x, 2)) for x in sorted(xs)]
     assert all(math.isclose(a, b, abs_tol=0) for a, b in zip(got, want))
+
+
+def test_command_line_resolves_queries_and_jobs():
+    import pytest
+    from fleetlens.__main__ import resolve
+    from fleetlens.plans import jobs, scoring
+    from fleetlens.streaming import jobs as streaming_jobs
+    assert resolve("scoring.top_drivers") is scoring.top_drivers
+    assert resolve("jobs.fleet_scoring_run") is jobs.fleet_scoring_run
+    assert resolve("streaming.jobs.trips_stream_upsert") is streaming_jobs.trips_stream_upsert
+    with pytest.raises(SystemExit):
+        resolve("scoring.no_such_query")
