@@ -59,8 +59,13 @@ def rank_within(df: DataFrame, group: list[str], value: str, name: str = "rank",
     lower buckets plus the rank inside the bucket. A single-valued bucket (a cut
     point, NaN or null, however many rows it holds) needs no sort: all its rows
     tie. Only the rows strictly between two cut points, about a ``1/buckets``
-    share of the group, meet in one window partition.
+    share of the group, meet in one window partition. The input is checkpointed
+    first, since every step reads it.
     """
+    # The input is read by several stages below; pin it once in the shared
+    # checkpoint folder so its upstream plan runs only once.
+    checkpoint_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     v = F.col(value)
     finite = v.isNotNull() & ~F.isnan(v)
     probs = [i / buckets for i in range(1, buckets)]

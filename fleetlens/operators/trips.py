@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import clip, driver_key, hms_to_seconds, safe_div
 from fleetlens.operators.frames import attach_one_row, rank_within
+from fleetlens.session import checkpoint_dir
 
 CO2_PER_LITRE = 2.68          # kg of CO2 per litre of diesel
 CARBON_SLOPE = 35.0           # carbon score points lost per kg CO2/km
@@ -124,6 +125,9 @@ def emissions_by_period(trips: DataFrame, period: str = "month") -> DataFrame:
         F.sum("distance_km").alias("_km"), F.sum("total_fuel_liters").alias("_fuel"))
     per = per.withColumns({"co2_kg": F.lit(CO2_PER_LITRE) * F.col("_fuel")})
     per = per.withColumn("co2_per_km", safe_div(F.col("co2_kg"), F.col("_km")))
+    # One row per driver and period, read twice below: pin it so trips are scanned once.
+    checkpoint_dir(per.sparkSession)
+    per = per.checkpoint(eager=True)
     fleet = per.groupBy("period_start").agg(
         safe_div(F.sum("co2_kg"), F.sum("_km")).alias("fleet_co2_per_km"))
     per = per.join(fleet, "period_start")
