@@ -80,28 +80,39 @@ def emission_trips(trips: DataFrame) -> DataFrame:
             .where(F.col("driver_key").isNotNull()))
 
 
-def driver_rollup(trips: DataFrame, slope: float = CARBON_SLOPE) -> DataFrame:
-    """Per driver key: trips, km, fuel, CO2, rates (ratios of sums) and carbon score."""
+def driver_rollup(trips: DataFrame, slope: float = CARBON_SLOPE, with_span: bool = False) -> DataFrame:
+    """Per driver key: trips, km, fuel, CO2, rates (ratios of sums) and carbon score.
+
+    ``with_span`` adds each driver's first and last trip start (``_first``,
+    ``_last``), so fleet figures need no second pass over the trips.
+    """
     t = emission_trips(trips)
     counted_km = F.when(F.col("harsh_braking_count").isNotNull(), F.col("distance_km"))
+    span = [F.min("start_date").alias("_first"), F.max("start_date").alias("_last")] if with_span else []
     agg = t.groupBy("driver_key").agg(
         F.count("*").alias("trips"), F.sum("distance_km").alias("total_km"),
         F.sum("total_fuel_liters").alias("total_fuel_liters"),
         F.sum("harsh_braking_count").alias("_brakes"), F.sum(counted_km).alias("_brake_km"),
-        F.avg("driver_support_score").alias("mean_driver_support"))
+        F.avg("driver_support_score").alias("mean_driver_support"), *span)
     co2 = F.lit(CO2_PER_LITRE) * F.col("total_fuel_liters")
     per_km = safe_div(co2, F.col("total_km"))
     return agg.select(
         "driver_key", "trips", "total_km", "total_fuel_liters", co2.alias("co2_kg"), per_km.alias("co2_per_km"),
         safe_div(F.lit(100.0) * F.col("_brakes"), F.col("_brake_km")).alias("harsh_braking_per_100km"),
-        "mean_driver_support", clip(F.lit(100.0) - F.lit(float(slope)) * per_km).alias("carbon_score"))
+        "mean_driver_support", clip(F.lit(100.0) - F.lit(float(slope)) * per_km).alias("carbon_score"),
+        *(["_first", "_last"] if with_span else []))
 
 
-def fleet_emissions(rollup: DataFrame, trips: DataFrame) -> DataFrame:
-    """Fleet totals and annualised CO2, with each driver's percent gap to the fleet rate."""
-    t = emission_trips(trips)
-    span = t.agg((F.datediff(F.to_date(F.max("start_date")), F.to_date(F.min("start_date"))) + F.lit(1))
-                 .alias("_days"))
+def fleet_emissions(trips: DataFrame) -> DataFrame:
+    """Fleet totals and annualised CO2, with each driver's percent gap to the fleet rate.
+
+    One pass over the trips: the per-driver rollup (with first and last trip)
+    is pinned in the shared checkpoint folder and every fleet figure comes from it.
+    """
+    checkpoint_dir(trips.sparkSession)
+    rollup = driver_rollup(trips, with_span=True).checkpoint(eager=True)
+    span = rollup.agg((F.datediff(F.to_date(F.max("_last")), F.to_date(F.min("_first"))) + F.lit(1))
+                      .alias("_days"))
     fleet = rollup.agg(F.sum("co2_kg").alias("fleet_co2_kg"),
                        safe_div(F.sum("co2_kg"), F.sum("total_km")).alias("fleet_co2_per_km"))
     fleet = attach_one_row(fleet, span).withColumn(

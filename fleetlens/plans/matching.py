@@ -15,6 +15,7 @@ from fleetlens.functions import sql as Q
 from fleetlens.operators import matching as M
 from fleetlens.operators.frames import attach_one_row, number_rows, ranked_top
 from fleetlens.operators.profiling import equal_width_histogram
+from fleetlens.session import checkpoint_dir
 from fleetlens.plans.scoring import SCORED_DRIVERS_SQL, SCORED_ROUTES_SQL, scored_drivers, scored_routes
 
 
@@ -27,8 +28,16 @@ class MatchInputs:
 
     def __init__(self, spark: SparkSession, data_dir: str, drivers: DataFrame | None = None,
                  routes: DataFrame | None = None):
-        self.drivers = M.eligible_drivers(drivers if drivers is not None else scored_drivers(spark, data_dir))
-        self.routes = M.eligible_routes(routes if routes is not None else scored_routes(spark, data_dir))
+        if drivers is None or routes is None:
+            # Scored from the landed tables: one row per driver or route, read by
+            # many stages, so pinned once in the shared checkpoint folder.
+            checkpoint_dir(spark)
+        if drivers is None:
+            drivers = scored_drivers(spark, data_dir).checkpoint(eager=True)
+        if routes is None:
+            routes = scored_routes(spark, data_dir).checkpoint(eager=True)
+        self.drivers = M.eligible_drivers(drivers)
+        self.routes = M.eligible_routes(routes)
 
 
 def compatibility_pairs(spark, data_dir) -> DataFrame:

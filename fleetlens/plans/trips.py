@@ -41,8 +41,7 @@ def driver_rollup(spark, data_dir) -> DataFrame:
 
 
 def fleet_emissions(spark, data_dir) -> DataFrame:
-    trips = _current_trips(spark, data_dir, TR.ROLLUP_COLUMNS)
-    return TR.fleet_emissions(TR.driver_rollup(trips), trips)
+    return TR.fleet_emissions(_current_trips(spark, data_dir, TR.ROLLUP_COLUMNS))
 
 
 def emissions_by_period(spark, data_dir, period: str = "month") -> DataFrame:
