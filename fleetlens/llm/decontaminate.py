@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 from itertools import islice
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.llm.frames import documents, text_chunks
 
-WORD = re.compile(r"\w+")
+MARKS = re.compile(r"\W+")
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
 K1, B = 1.2, 0.75
 BLOCK_ITEMS = 16
@@ -28,10 +29,33 @@ MIN_SCORE_SHARE = 0.5
 MIN_QUESTION_OVERLAP = 0.5
 MIN_ANSWER_OVERLAP = 0.8
 SHINGLE_WORDS = 5
+CACHED_PIECES = 600_000
 
 
 def words(text: str) -> list[str]:
-    return WORD.findall(text.lower())
+    """Pieces between white space, lower-cased and without marks; pieces of marks only are left out."""
+    return [w for w in (MARKS.sub("", p).lower() for p in text.split()) if w]
+
+
+class Terms(dict):
+    """Number of each term by the piece of text that holds it: -1 if no item has it, -2 for marks only."""
+
+    def __init__(self, terms: list[str]):
+        super().__init__()
+        self.numbers = {t: k for k, t in enumerate(terms)}
+
+    def __missing__(self, piece: str) -> int:
+        word = MARKS.sub("", piece).lower()
+        number = self.numbers.get(word, -1) if word else -2
+        if len(self) < CACHED_PIECES:
+            self[piece] = number
+        return number
+
+    def read(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Term numbers of all texts in one array, and how many each text has."""
+        found = [np.fromiter(map(self.__getitem__, t.split()), dtype=np.int64) for t in texts]
+        found = [f[f > -2] for f in found]
+        return np.concatenate(found), np.fromiter(map(len, found), dtype=np.int64, count=len(found))
 
 
 def shingles(terms: list, size: int) -> set[tuple]:
@@ -47,15 +71,16 @@ class ItemIndex:
         self.items = [items[i][0] for i in order]
         parts = [parts[i] for i in order]
         tokens = [q + a for q, a in parts]
-        self.terms = {t: k for k, t in enumerate(sorted(set().union(*tokens)))}
+        self.terms = Terms(sorted(set().union(*tokens)))
+        number = self.terms.numbers
         self.run = [min(SHINGLE_WORDS, len(q)) for q, _ in parts]
-        self.questions = [shingles([self.terms[t] for t in q], n) for (q, _), n in zip(parts, self.run, strict=True)]
-        self.answers = [{self.terms[t] for t in a} for _, a in parts]
+        self.questions = [shingles([number[t] for t in q], n) for (q, _), n in zip(parts, self.run, strict=True)]
+        self.answers = [{number[t] for t in a} for _, a in parts]
         length = np.array([len(t) for t in tokens])
         self.half_passage = int(length.max())
-        counts = np.zeros((len(self.terms), len(items)), dtype=np.float32)
+        counts = np.zeros((len(number), len(items)), dtype=np.float32)
         for i, own in enumerate(tokens):
-            np.add.at(counts[:, i], [self.terms[t] for t in own], 1)
+            np.add.at(counts[:, i], [number[t] for t in own], 1)
         found = (counts > 0).sum(axis=1, keepdims=True)
         idf = np.log(1 + (len(items) - found + 0.5) / (found + 0.5))
         norm = K1 * (1 - B + B * length / length.mean())
@@ -65,11 +90,11 @@ class ItemIndex:
         self.block_best = np.maximum.reduceat(self.weights, starts, axis=1)
         self.block_least = np.minimum.reduceat(self.least, starts) * (1 - 1e-4)
 
-    def search(self, texts: list[list[str]]) -> Iterator[tuple[int, int, float, float, float]]:
+    def search(self, texts: list[str]) -> Iterator[tuple[int, int, float, float, float]]:
         """Verified hits: text number, item, score, question overlap, answer overlap."""
         half = self.half_passage
-        length = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
-        terms = np.fromiter((self.terms.get(w, -1) for t in texts for w in t), dtype=np.int64, count=length.sum())
+        terms, length = self.terms.read(texts)
+        width = len(self.block_best)
         first = np.cumsum(length) - length
         passages = np.maximum(1, -(-length // half) - 1)
         first_passage = np.cumsum(passages) - passages
@@ -80,29 +105,37 @@ class ItemIndex:
         later = within < passages[owner]
         earlier = within > 0
         passage = np.concatenate([(first_passage[owner] + within)[later], (first_passage[owner] + within - 1)[earlier]])
-        pair = np.unique(passage * len(self.terms) + np.concatenate([terms[known][later], terms[known][earlier]]))
+        pair = np.unique(passage * width + np.concatenate([terms[known][later], terms[known][earlier]]))
         if not len(pair):
             return
-        passage, term = np.divmod(pair, len(self.terms))
+        passage, term = np.divmod(pair, width)
         starts = np.flatnonzero(np.append(True, np.diff(passage) > 0))
-        stops = np.append(starts[1:], len(passage))
+        queries = passage[starts]
         possible = np.add.reduceat(self.block_best[term], starts, axis=0) >= self.block_least
+        size = np.diff(np.append(starts, len(passage)))
         best: dict[tuple[int, int], tuple[float, float, float]] = {}
-        for row, block in np.argwhere(possible):
+        for block in np.flatnonzero(possible.any(axis=0)):
             span = slice(block * BLOCK_ITEMS, (block + 1) * BLOCK_ITEMS)
-            scores = self.weights[term[starts[row]:stops[row]], span].sum(axis=0)
-            for i in np.flatnonzero(scores >= self.least[span]) + span.start:
-                text = int(np.searchsorted(first_passage, passage[starts[row]], side="right")) - 1
-                begin = first[text] + (passage[starts[row]] - first_passage[text]) * half
-                own = terms[begin:min(begin + 2 * half, first[text] + length[text])].tolist()
-                question = len(self.questions[i] & shingles(own, self.run[i])) / len(self.questions[i])
-                answer = len(self.answers[i] & set(own)) / len(self.answers[i]) if self.answers[i] else 1.0
-                if question >= MIN_QUESTION_OVERLAP and answer >= MIN_ANSWER_OVERLAP:
-                    found = float(scores[i - span.start]), question, answer
+            left = possible[:, block]
+            own = self.weights[term[np.repeat(left, size)], span]
+            scores = np.add.reduceat(own, np.cumsum(size[left]) - size[left], axis=0)
+            for row, column in np.argwhere(scores >= self.least[span]):
+                query, i = queries[left][row], span.start + column
+                text = int(np.searchsorted(first_passage, query, side="right")) - 1
+                begin = first[text] + (query - first_passage[text]) * half
+                overlap = self.overlap(i, terms[begin:min(begin + 2 * half, first[text] + length[text])].tolist())
+                if overlap[0] >= MIN_QUESTION_OVERLAP and overlap[1] >= MIN_ANSWER_OVERLAP:
+                    found = float(scores[row, column]), *overlap
                     best[text, i] = max(found, best.get((text, i), found))
         for (text, i), found in sorted(best.items()):
             yield text, self.items[i], *found
 
+    def overlap(self, item: int, passage: list[int]) -> tuple[float, float]:
+        """Share of the question's five-word runs and of the answer's words that the passage has."""
+        question, answer = self.questions[item], self.answers[item]
+        return (len(question & shingles(passage, self.run[item])) / len(question),
+                len(answer & set(passage)) / len(answer) if answer else 1.0)
+
 
 def question_and_answer(text: str) -> tuple[list[str], list[str]]:
     """Words before the last sentence and in it; all are question if fewer than five come before it."""
@@ -137,8 +170,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch, texts in text_chunks(batches):
-                tokens = [words(t) for t in texts]
-                hits = [hit for index in shared.value for hit in index.search(tokens)]
+                hits = [hit for index in shared.value for hit in index.search(texts)]
                 if hits:
                     rows, *rest = zip(*hits, strict=True)
                     yield pa.RecordBatch.from_arrays(
@@ -147,10 +179,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         return docs.select("doc_id", "text").mapInArrow(run, schema)
 
-    found = spark.createDataFrame([], schema)
-    for indexes in item_indexes(benchmark):
-        found = found.unionByName(searched(indexes))
-    return found
+    found = [searched(indexes) for indexes in item_indexes(benchmark)]
+    return reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], schema)
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -160,8 +190,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch, texts in text_chunks(batches):
-                tokens = [words(t) for t in texts]
-                leaked = {hit[0] for index in shared.value for hit in index.search(tokens)}
+                leaked = {hit[0] for index in shared.value for hit in index.search(texts)}
                 yield batch.filter(pa.array([i not in leaked for i in range(len(texts))]))
 
         docs = docs.mapInArrow(clean, docs.schema)
