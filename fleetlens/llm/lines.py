@@ -22,8 +22,9 @@ from fleetlens.llm.frames import documents, saved, text_chunks
 SPACE = " \t\n\v\f\r"
 UPPER_TO_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 MIN_KEY_CHARS = 10
-FILTER_BITS = 1 << 26
+FILTER_BITS = 1 << 25
 SEGMENT_BITS = 1 << 20
+HOT_KEYS = 1000
 
 
 def line_key(line: str) -> bytes | None:
@@ -41,7 +42,7 @@ def seen_twice(docs: DataFrame) -> list[tuple[int, bytes]]:
     """Segments of the filter of keys that occur in two rows or more.
 
     A task sends only the positions it set, so its output follows its lines. The
-    merged filter never exceeds ``FILTER_BITS`` bits (8 MB) at any corpus size: a
+    merged filter never exceeds ``FILTER_BITS`` bits (4 MB) at any corpus size: a
     fuller filter suspects more lines, which are then counted exactly all the same.
     """
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,9 +110,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     found = saved(docs.mapInArrow(suspects, f"key binary, doc_id {docs.schema['doc_id'].dataType.simpleString()}"),
                   "suspected-lines")
-    keepers = (found.groupBy("key").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
-               .where("keeper < last").select("key", "keeper"))
-    return (found.join(keepers, "key").where("doc_id > keeper")
+    keepers = saved(found.groupBy("key").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"),
+                                             F.count("*").alias("rows")).where("keeper < last"), "repeated-lines")
+    # At most HOT_KEYS keys can have more than that share of all rows. They are sent to every
+    # task, so that no task gathers the rows of a very common line.
+    common = F.broadcast(keepers.where(F.col("rows") * HOT_KEYS > found.count()).select("key", "keeper"))
+    rare = found.join(common, "key", "left_anti").join(keepers.select("key", "keeper"), "key")
+    return (found.join(common, "key").unionByName(rare).where("doc_id > keeper")
             .groupBy("doc_id").agg(F.array_join(F.collect_set(F.hex("key")), "").alias("dropped")))
 
 
