@@ -2,10 +2,10 @@
 
 Equal strings are found by ranking positions on ever longer strings, as a suffix
 array is built by doubling, until a position is unique or the threshold is
-reached. Only anchors are ranked: an anchor is the smallest hashed place in the
-first half of a string, so equal strings have theirs at the same place. Anchors
-whose next 200 bytes are unique drop out. The others are ranked on all that
-their strings cover, and single strings only where that leaves a doubt.
+reached. Only anchors are ranked: an anchor is the smallest hashed place at the
+beginning of a string, so equal strings have theirs at the same place. Anchors
+whose next bytes are unique drop out. The others are ranked on all that their
+strings cover, and single strings only where that leaves a doubt.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from fleetlens.llm.shingles import drawn, mixed
 
 #: Length in bytes of the strings that may occur only once.
 LENGTH = 400
-HALF = LENGTH // 2
+#: A string's anchor lies in so many first bytes; the rest of its length always follows the anchor.
+SPREAD = 128
 ANCHOR_BYTES = 16
 BYTE_CODES = drawn(256, 21)
 FACTOR = int(drawn(1, 22)[0])
@@ -47,14 +48,14 @@ class Strings:
 
     def anchors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Text, anchor, first and last start of each run of strings that share an anchor."""
-        place = np.arange(max(0, len(self.data) - LENGTH + HALF), dtype=np.int64)
+        place = np.arange(max(0, len(self.data) - LENGTH + SPREAD), dtype=np.int64)
         key = (self.hashes(place, place + ANCHOR_BYTES) & np.uint64(0xFFFFFFFF00000000)) | place.astype(np.uint64)
         span = 1
-        while span * 2 <= HALF:
+        while span * 2 <= SPREAD:
             key = np.minimum(key[:-span], key[span:])
             span *= 2
-        if span < HALF:
-            key = np.minimum(key[:span - HALF], key[HALF - span:])
+        if span < SPREAD:
+            key = np.minimum(key[:span - SPREAD], key[SPREAD - span:])
         anchor = (key & np.uint64(0xFFFFFFFF)).astype(np.int64)
         starts = np.arange(len(anchor))
         text = np.repeat(np.arange(len(self.size)), self.size)[:len(anchor)]
@@ -69,6 +70,13 @@ def signed(hashes: np.ndarray) -> pa.Array:
     return pa.array(hashes.view(np.int64))
 
 
+def together(core: np.ndarray, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings runs with equal hashes together, and where each group of them starts."""
+    order = np.lexsort((whole, core))
+    changed = (np.diff(core[order]) != 0) | (np.diff(whole[order]) != 0)
+    return order, np.flatnonzero(np.append(True, changed)) if len(order) else order
+
+
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """``doc_id, start, stop, sure, asked``: runs of string starts whose anchors are not unique.
 
@@ -79,22 +87,28 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         for batch, texts in text_chunks(batches):
             strings = Strings(texts)
             text, anchor, start, last = strings.anchors()
-            first = strings.first[text]
+            core, whole = strings.hashes(anchor, anchor + LENGTH - SPREAD), strings.hashes(start, last + LENGTH)
+            order, groups = together(core, whole)
+            at = pa.StructArray.from_arrays(
+                [batch.column(0).take(pa.array(text[order])),
+                 pa.array((start - strings.first[text])[order].astype(np.int32))], names=["doc_id", "start"])
+            places = pa.ListArray.from_arrays(np.append(groups, len(order)).astype(np.int32), at)
+            one = order[groups]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(text)), pa.array((start - first).astype(np.int32)),
-                 pa.array((last - start + 1).astype(np.int16)),
-                 signed(strings.hashes(anchor, anchor + HALF)), signed(strings.hashes(start, last + LENGTH))],
-                names=["doc_id", "start", "strings", "core", "whole"])
+                [places, pa.array((last - start + 1)[one].astype(np.int16)), signed(core[one]), signed(whole[one])],
+                names=["places", "strings", "core", "whole"])
 
+    # Equal runs of one task travel as one row, so text that repeats itself all over stays small.
     runs = docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, start int, strings short, core long, whole long")
+        run, "places array<struct<doc_id: long, start: int>>, strings short, core long, whole long")
     core, whole = Window.partitionBy("core"), Window.partitionBy("core", "whole")
-    ranked = (runs.withColumn("alike", F.count("*").over(whole))
-              .withColumn("number", F.row_number().over(whole.orderBy("doc_id", "start")))
-              .withColumn("near", F.count("*").over(core)).where("near > 1"))
-    return ranked.select("doc_id", "start", (F.col("start") + F.col("strings")).alias("stop"),
-                         (F.col("alike") > 1).alias("sure"),
-                         ((F.col("near") > F.col("alike")) & (F.col("number") == 1)).alias("asked"))
+    ranked = (runs.withColumn("alike", F.sum(F.size("places")).over(whole))
+              .withColumn("number", F.row_number().over(whole.orderBy(F.col("places")[0])))
+              .withColumn("near", F.sum(F.size("places")).over(core)).where("near > 1"))
+    asked = (F.col("near") > F.col("alike")) & (F.col("number") == 1)
+    return (ranked.select("strings", (F.col("alike") > 1).alias("sure"), asked.alias("asked"), F.posexplode("places").alias("k", "at"))
+            .select("at.doc_id", "at.start", (F.col("at.start") + F.col("strings")).alias("stop"), "sure",
+                    (F.col("asked") & (F.col("k") == 0)).alias("asked")))
 
 
 def repeated_strings(docs: DataFrame, runs: DataFrame) -> DataFrame:
