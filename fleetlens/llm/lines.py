@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from fleetlens.llm.frames import documents, saved, text_chunks
 
 SPACE = " \t\n\v\f\r"
-UPPER_TO_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 MIN_KEY_CHARS = 10
 FILTER_BITS = 1 << 25
 SEGMENT_BITS = 1 << 20
@@ -29,8 +28,9 @@ HOT_KEYS = 1000
 
 def line_key(line: str) -> bytes | None:
     """128-bit hash of the stripped, lower-cased line; None for keys too short to judge."""
-    key = line.strip(SPACE).translate(UPPER_TO_LOWER)
-    return xxhash.xxh3_128_digest(key.encode()) if len(key) >= MIN_KEY_CHARS else None
+    key = line.strip(SPACE)
+    # The lower() of bytes changes A-Z and nothing else.
+    return xxhash.xxh3_128_digest(key.encode().lower()) if len(key) >= MIN_KEY_CHARS else None
 
 
 def bit_positions(keys: np.ndarray) -> np.ndarray:
