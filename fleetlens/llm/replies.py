@@ -73,19 +73,25 @@ def reply_links(messages: DataFrame) -> DataFrame:
         "message_id", F.col("best.source.message_id").alias("parent_id"))
 
 
-def conversation_roots(links: DataFrame, name: str = "reply-roots") -> DataFrame:
-    """``message_id, root_id, depth`` of every linked message; each pass doubles the links followed."""
-    paths = saved(links.select("message_id", F.col("parent_id").alias("root_id"), F.lit(1).cast("long").alias("depth")), name)
+def conversation_roots(links: DataFrame) -> DataFrame:
+    """``message_id, root_id, depth`` of every linked message.
+
+    Each pass doubles the number of links followed, and only messages that have
+    not come to the beginning of their conversation take part in the next.
+    """
+    open_ = links.select("message_id", F.col("parent_id").alias("root_id"), F.lit(1).cast("long").alias("depth"))
+    done = open_.limit(0)
     while True:
-        onward = paths.select(F.col("message_id").alias("root_id"), F.col("root_id").alias("_next"),
-                              F.col("depth").alias("_more"))
-        longer = saved(paths.join(onward, "root_id", "left").select(
+        onward = done.unionByName(open_).select(F.col("message_id").alias("root_id"), F.col("root_id").alias("_next"),
+                                                F.col("depth").alias("_more"))
+        longer = saved(open_.join(onward, "root_id", "left").select(
             "message_id", F.coalesce("_next", "root_id").alias("root_id"),
             (F.col("depth") + F.coalesce("_more", F.lit(0))).alias("depth"),
-            F.col("_next").isNotNull().alias("moved")), name)
-        paths = longer.drop("moved")
-        if longer.where("moved").isEmpty():
-            return paths
+            F.col("_next").isNotNull().alias("moved")), "reply-roots")
+        done = done.unionByName(longer.where("NOT moved").drop("moved"))
+        open_ = longer.where("moved").drop("moved")
+        if open_.isEmpty():
+            return done
 
 
 def conversations(messages: DataFrame) -> DataFrame:
