@@ -88,9 +88,10 @@ def hms_to_seconds(x) -> Column:
 
 
 def lenient_double(x) -> Column:
-    """Read a number that may arrive as text, with a decimal comma, or as junk like ``--``."""
+    """Read a number that may arrive as text, with a decimal comma, or as junk like ``--`` or ``NaN``."""
     text = F.trim(_col(x).cast("string"))
-    return F.regexp_replace(text, ",", ".").try_cast("double")
+    number = F.regexp_replace(text, ",", ".").try_cast("double")
+    return F.when(~F.isnan(number), number)
 
 
 def driver_key(x) -> Column:

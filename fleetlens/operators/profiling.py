@@ -43,7 +43,7 @@ def equal_width_histogram(df: DataFrame, col: str, bins: int, group: str | None
     same = F.col("_a") == F.col("_b")
     stats = stats.select(*keys, F.when(same, F.col("_a") - F.lit(0.5)).otherwise(F.col("_a")).alias("_lo"),
                          F.when(same, F.col("_b") + F.lit(0.5)).otherwise(F.col("_b")).alias("_hi"))
-    placed = (vals.join(F.broadcast(stats), keys) if keys else attach_one_row(vals, stats))
+    placed = (vals.join(stats, keys) if keys else attach_one_row(vals, stats))
     placed = placed.select(*keys, (_bin_index(F.col("_x"), F.col("_lo"), F.col("_hi"), bins)
                                    + F.lit(1)).alias("bin"))
     counts = placed.groupBy(*keys, "bin").agg(F.count("*").alias("count"))

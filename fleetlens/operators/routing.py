@@ -26,7 +26,7 @@ def route_static_features(responses: DataFrame) -> DataFrame:
     first = F.col("routes")[0]
     km = first["distance"] / F.lit(1000.0)
     hours = first["duration"] / F.lit(3600.0)
-    steps = first["legs"][0]["steps"]
+    steps = F.get(first["legs"], 0)["steps"]
     return latest.select(
         "route_id", "request_id", km.alias("total_distance_km"),
         F.when(first["duration"] != F.lit(0.0), safe_div(km, hours)).alias("avg_speed_kmh"),

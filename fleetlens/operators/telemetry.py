@@ -32,10 +32,13 @@ PAYLOAD_SCHEMA = T.StructType([T.StructField(f, T.StringType(), True) for f in P
 
 def parse_reports(reports: DataFrame) -> DataFrame:
     """Add ``_p`` (parsed payload struct) and ``_bad`` (payload is not a JSON object)."""
-    parsed = F.from_json("payload", PAYLOAD_SCHEMA, {"mode": "PERMISSIVE",
+    parsed = F.from_json("payload", PAYLOAD_SCHEMA, {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
                                                       "columnNameOfCorruptRecord": CORRUPT})
+    # from_json ignores what follows the object; inside brackets, that breaks the list or lengthens it.
+    alone = F.json_array_length(F.concat(F.lit("["), "payload", F.lit("]"))).eqNullSafe(1)
+    whole = alone & F.rtrim("payload").endswith("}")
     return (reports.withColumn("_p", parsed)
-            .withColumn("_bad", F.col("_p").isNull() | F.col(f"_p.{CORRUPT}").isNotNull()))
+            .withColumn("_bad", F.col("_p").isNull() | F.col(f"_p.{CORRUPT}").isNotNull() | ~whole))
 
 
 def latest_reports(reports: DataFrame) -> DataFrame:
@@ -56,7 +59,7 @@ def feature_columns():
         "period_start",
         lenient_double(p("Distance")).alias("distance_km"),
         lenient_double(p("AverageFuelConsumption")).alias("fuel_per_100km"),
-        lenient_double(p("HarshBrakeApplications")).cast("long").alias("harsh_braking_count"),
+        lenient_double(p("HarshBrakeApplications")).try_cast("long").alias("harsh_braking_count"),
         lenient_double(p("HarshBrakeApplicationsTLValue")).alias("harsh_braking_per_100km"),
         lenient_double(p("SpeedingValue")).alias("speeding_percentage"),
         lenient_double(p("AnticipationDriverSupport")).alias("anticipation_score"),

@@ -9,6 +9,8 @@ lost executor, starts from stored files instead of recomputing earlier stages.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -202,15 +204,20 @@ def stage_marker(spark: SparkSession, data_dir: str, run: str, stage: str) -> st
     return table_dir(spark, data_dir, "_runs", run, stage)
 
 
-def fleet_scoring_run(spark: SparkSession, data_dir: str, run: str = "nightly",
+def fleet_scoring_run(spark: SparkSession, data_dir: str, run: str | None = None,
                       stages=RUN_STAGES) -> DataFrame:
     """Ingest, refresh, rescore and rematch, in dependency order, resumably.
 
     Each stage writes its tables and then a completion marker for ``run`` in
     the shared output folder. A restarted run skips every stage whose marker
-    exists, so an interruption at any stage costs only that stage. Start a new
-    ``run`` name to recompute everything. Returns the assignment pairs.
+    exists, so an interruption at any stage costs only that stage. Without a
+    name, the last numbered run is resumed if it is unfinished, and a new one
+    begins if it is finished, so each night sees newly landed data. Returns the
+    assignment pairs.
     """
+    if run is None:
+        names = (f"nightly-{night}" for night in count(1))
+        run = next(r for r in names if not table_exists(spark, stage_marker(spark, data_dir, r, stages[-1][0])))
     for name, stage in stages:
         marker = stage_marker(spark, data_dir, run, name)
         if table_exists(spark, marker):

@@ -154,11 +154,6 @@ def matching_summary(spark, data_dir) -> DataFrame:
     return matching_summary_of(x, assignment_detail_of(x, M.optimal_assignment(x.drivers, x.routes)))
 
 
-FITS = (("over_qualified", "score_difference > 10"),
-        ("well_matched", "score_difference >= -10 AND score_difference <= 10"),
-        ("under_qualified", "score_difference < -10"))
-
-
 def fit_analysis_of(detail: DataFrame) -> DataFrame:
     diff = F.col("score_difference")
     conds = {"over_qualified": diff > F.lit(10.0),

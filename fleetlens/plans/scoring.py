@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions import safe_div
 from fleetlens.functions import sql as Q
 from fleetlens.operators.current import current_drivers, current_routes
 from fleetlens.operators.scoring import TIERS, driver_scores, route_scores
@@ -159,7 +160,7 @@ def tier_distribution(spark, data_dir):
                               "_all")
             .select("difficulty_tier", F.col("tier_order").cast("int"),
                     F.col("routes").cast("long"),
-                    (F.lit(100.0) * F.col("routes") / F.col("_all")).alias("percent")))
+                    safe_div(F.lit(100.0) * F.col("routes"), "_all").alias("percent")))
 
 
 def top_routes(spark, data_dir, k: int = 5):

@@ -144,11 +144,11 @@ def route_cluster_profiles(spark, data_dir) -> DataFrame:
 
 
 def tier_silhouette(spark, data_dir) -> DataFrame:
-    """Mean silhouette of the difficulty tiers over standardised route metrics."""
-    scored = (scored_routes(spark, data_dir).select("route_id", "tier_order", *SG.ROUTE_FEATURES)
-              .cache())
+    """Mean silhouette of the difficulty tiers over metrics standardised on the routes that have a tier."""
+    scored = (scored_routes(spark, data_dir).where(F.col("tier_order").isNotNull())
+              .select("route_id", "tier_order", *SG.ROUTE_FEATURES).cache())
     z = SG.standardize(scored, "route_id", SG.ROUTE_FEATURES)
-    tiers = (scored.where(F.col("tier_order").isNotNull())
+    tiers = (scored
              .select("route_id", F.lit(0).alias("labelling"), F.col("tier_order").alias("cluster"))
              .join(z.select("route_id"), "route_id"))
     zt = z.join(tiers.select("route_id"), "route_id")

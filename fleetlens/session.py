@@ -40,11 +40,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and restart markers.
 
     ``spark.checkpoint.dir`` (or the context's checkpoint folder) when the
-    cluster names one; otherwise a folder under the SQL warehouse, which is
-    shared storage wherever managed tables work.
+    cluster names one. A local session without one uses a folder under the SQL
+    warehouse. On a cluster that could be one machine's disk, so it is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = _join(spark.conf.get("spark.sql.warehouse.dir"), "_fleetlens_checkpoints")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)

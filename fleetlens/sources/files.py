@@ -26,8 +26,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with ``df`` as headed CSV part files."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Overwrite ``path`` with ``df`` as headed CSV part files; spaces and microseconds are kept."""
+    (df.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+     .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path))
 
 
 def write_json(df: DataFrame, path: str, single_file: bool = False) -> None:

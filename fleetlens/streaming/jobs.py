@@ -22,7 +22,6 @@ from fleetlens.plans.outputs import table_dir
 from fleetlens.sources.tables import SCHEMAS, read_table
 from fleetlens.streaming.upsert import table_exists, upsert
 
-LATE_LIMIT = "90 days"
 
 
 def landed_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:

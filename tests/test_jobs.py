@@ -96,3 +96,17 @@ def test_nightly_run_resumes_after_a_failure(spark, sf001, fresh_output):
     clean = J.fleet_scoring_run(spark, sf001, run="night-2")
     assert got == pytest.approx(clean.groupBy().agg(F.sum("match_score")).first()[0], abs=1e-6)
     assert os.path.isdir(J.stage_marker(spark, sf001, "night-2", "matching"))
+
+
+def test_each_night_begins_a_new_run_after_a_finished_one(spark, sf001, fresh_output):
+    pairs = spark.createDataFrame([("D", "R", 1.0)], "driver_id string, route_id string, match_score double")
+    calls = []
+    load = lambda s, d: calls.append("load")
+    match = lambda s, d: (calls.append("match"), J.save(s, d, "assignments", pairs))
+    broken = lambda s, d: 1 / 0
+    with pytest.raises(ZeroDivisionError):
+        J.fleet_scoring_run(spark, sf001, stages=(("load", load), ("match", broken)))
+    J.fleet_scoring_run(spark, sf001, stages=(("load", load), ("match", match)))
+    assert calls == ["load", "match"]
+    J.fleet_scoring_run(spark, sf001, stages=(("load", load), ("match", match)))
+    assert calls == ["load", "match"] * 2
