@@ -1,4 +1,4 @@
-"""Synthetic generators and file sources: distributions, determinism and round trips."""
+"""Synthetic twins and file sources: measured statistics, determinism and round trips."""
 
 from __future__ import annotations
 
@@ -9,86 +9,62 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlens.operators.current import current_drivers, current_routes
 from fleetlens.plans import synthetic as SP
 from fleetlens.sources import files
 from fleetlens.sources import synthetic as SY
-
-N = 20000
-
+from fleetlens.sources.tables import read_table
 
 @pytest.fixture(scope="module")
-def routes(spark):
-    return SY.synthetic_routes(spark, N, seed=7).cache()
+def drivers(spark, data_root):
+    return SP.synthetic_drivers(spark, f"{data_root}/sf0.1", seed=7).cache()
 
 
-@pytest.fixture(scope="module")
-def drivers(spark):
-    return SY.synthetic_drivers(spark, N, seed=7).cache()
+def _twins(spark, data_root, drivers):
+    data_dir = f"{data_root}/sf0.1"
+    yield (current_drivers(read_table(spark, data_dir, "drivers")), drivers, SP.DRIVER_METRICS)
+    yield (current_routes(read_table(spark, data_dir, "routes")),
+           SP.synthetic_routes(spark, data_dir, seed=7), SP.ROUTE_METRICS)
 
 
-def _stats(df, col):
-    r = df.agg(F.avg(col).alias("m"), F.stddev_samp(col).alias("s"), F.min(col).alias("lo"),
-               F.max(col).alias("hi")).first()
-    return r.m, r.s, r.lo, r.hi
+def test_twins_share_means_spreads_and_correlations(spark, data_root, drivers):
+    for stored, twin, metrics in _twins(spark, data_root, drivers):
+        a = stored.select(metrics).toPandas().astype(float)
+        b = twin.select(metrics).toPandas().astype(float)
+        error = 6 * a.std() / math.sqrt(len(a))                   # six standard errors of a mean
+        assert ((a.mean() - b.mean()).abs() < error).all()
+        assert ((b.std() / a.std() - 1).abs() < 0.2).all()
+        assert (b.min() >= a.min()).all() and (b.max() <= a.max()).all()
+        assert ((a.corr() - b.corr()).abs() < 0.2).all(axis=None)
 
 
-def test_ids_are_zero_padded_and_grow(spark):
-    ids = [r.route_id for r in SY.synthetic_routes(spark, 3).orderBy("route_id").collect()]
+def test_new_ids_are_zero_padded_and_grow(spark):
+    ids = [r.route_id for r in SY.numbered_keys(spark, "route_id", "RTE", 4, 3).orderBy("route_id").collect()]
     assert ids == ["RTE0001", "RTE0002", "RTE0003"]
-    wide = SY.synthetic_drivers(spark, 100001).where("driver_id = 'DRV100001'").count()
-    assert wide == 1
-
-
-def test_driver_distributions(drivers):
-    m, s, lo, hi = _stats(drivers, "dispatch_compliance")
-    assert abs(m - 80.0) < 0.5 and 0 < lo and hi < 100           # 100 * Beta(8, 2): mean 80
-    m, _, _, _ = _stats(drivers, "route_deviations")
-    assert abs(m - 4.0) < 0.1                                     # Gamma(2, 2): mean 4
-    m, s, _, _ = _stats(drivers, "unauthorized_stops")
-    assert abs(m - 1.5) < 0.05 and abs(s * s - 1.5) < 0.1         # Poisson(1.5)
-    m, _, _, _ = _stats(drivers, "unplanned_absences")
-    assert abs(m - 2.0) < 0.05
-    m, s, lo, hi = _stats(drivers, "eta_difference")
-    assert abs(m) < 0.4 and abs(s - 15.0) < 0.4                   # N(0, 15)
-    _, _, lo, hi = _stats(drivers, "driven_km")
-    assert lo >= 5000 and hi <= 35000
-    _, _, lo, hi = _stats(drivers, "energy_efficiency")
-    assert lo >= 30 and hi <= 100
-    m, _, _, _ = _stats(drivers, "driving_aggressiveness")
-    assert abs(m - 100 * 2 / 7) < 0.5                             # 100 * Beta(2, 5)
-    r = drivers.agg(F.corr("driving_aggressiveness", "energy_efficiency")).first()[0]
-    assert r < -0.3
-
-
-def test_route_ranges_and_correlations(routes):
-    bounds = {"total_distance_km": (50, 2000), "avg_speed_kmh": (30, 110), "navigation_steps_count": (5, 200),
-              "avg_compliance_index": (0.8, 2), "time_variability_min": (5, 120),
-              "normalized_breakdown_rate": (0, 0.3), "fuel_efficiency_lt_km": (0.15, 0.6)}
-    for col, (lo_b, hi_b) in bounds.items():
-        _, _, lo, hi = _stats(routes, col)
-        assert lo_b <= lo and hi <= hi_b, col
-    m, _, _, _ = _stats(routes, "total_distance_km")
-    assert abs(m - 500.0) < 10                                    # Gamma(5, 100), barely clipped
-    # The hidden highway share makes fast routes simpler, steadier and thriftier.
-    c = routes.agg(F.corr("avg_speed_kmh", "fuel_efficiency_lt_km").alias("fuel"),
-                   F.corr("avg_speed_kmh", "normalized_breakdown_rate").alias("brk"),
-                   F.corr("total_distance_km", "time_variability_min").alias("var")).first()
-    assert c.fuel < -0.3 and c.brk < -0.3
-    # sd of d/100 is sqrt(5) * 100 / 100 = 2.24 against a total sd of about 7.88: r = 0.28.
-    assert abs(c.var - 0.284) < 0.04
-
-
-def test_rows_do_not_depend_on_partitioning(spark):
-    a = SY.synthetic_routes(spark, 500, seed=3, partitions=1)
-    b = SY.synthetic_routes(spark, 500, seed=3, partitions=7)
+    wide = SY.numbered_keys(spark, "driver_id", "DRV", 5, 100001)
+    assert wide.where("driver_id = 'DRV100001'").count() == 1
+
+
+def test_rows_do_not_depend_on_partitioning(spark, sf001):
+    shape = SY.measure(read_table(spark, sf001, "routes"), SP.ROUTE_METRICS)
+
+    def draw(partitions, seed):
+        keys = SY.numbered_keys(spark, "route_id", "RTE", 4, 500, partitions)
+        return SY.synthesize(keys, "route_id", shape, seed)
+    a, b, c = draw(1, 3), draw(7, 3), draw(1, 4)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    c = SY.synthetic_routes(spark, 500, seed=4)
     assert a.exceptAll(c).count() == 500
 
 
+def test_columns_without_numbers_stay_null(spark):
+    table = spark.createDataFrame([("a", None, 5), ("b", float("nan"), 5)], "id string, x double, n long")
+    for stored, n in ((table, 5), (table.limit(0), None)):
+        twin = SY.synthesize(table, "id", SY.measure(stored, ["x", "n"])).orderBy("id").collect()
+        assert [tuple(r) for r in twin] == [("a", None, n), ("b", None, n)]
+
+
 def test_twin_of_stored_table_has_one_row_per_id(spark, sf001):
     twin = SP.synthetic_routes(spark, sf001)
-    from fleetlens.sources.tables import read_table
     ids = read_table(spark, sf001, "routes").select("route_id").distinct()
     assert twin.count() == ids.count() == twin.select("route_id").distinct().count()
     assert twin.join(ids, "route_id", "left_anti").count() == 0
