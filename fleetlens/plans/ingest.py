@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions import driver_key
 from fleetlens.plans.outputs import table_dir
 from fleetlens.sources.tables import read_table
-from fleetlens.streaming.upsert import upsert
+from fleetlens.streaming.batches import add_batch, current_rows
 
 TRIP_TABLE = "trips_clean"
 TRIP_QUARANTINE = "trips_quarantine"
@@ -26,55 +26,34 @@ def prepare_trips(trips: DataFrame) -> DataFrame:
                               "reason": reason}).withColumn("valid", F.col("reason").isNull())
 
 
-def ingest_trips(spark: SparkSession, batch: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Upsert a landed batch: newest ``ingested_at`` per ``trip_id`` wins.
+def ingest_trips(spark: SparkSession, landed: DataFrame, batch: str, table_path: str,
+                 quarantine_path: str) -> DataFrame:
+    """Add a landed batch to the trip table and return the table: newest ``ingested_at`` per trip.
 
-    Invalid current rows stay in the table flagged; the quarantine then holds,
-    for every partition the batch touched, the current rows that are invalid
-    with the reason. A trip corrected into a valid row leaves the quarantine
-    once its partition is rewritten.
+    Invalid trips stay in the table flagged. The quarantine is rewritten with
+    the trips that are invalid now, so a trip corrected into a valid one leaves it.
     """
-    touched = upsert(prepare_trips(batch), table_path, "trip_id", ["ingested_at"], "trip_date")
-    if touched == []:
-        return
-    table = spark.read.parquet(table_path)
-    if touched is not None:
-        days = [t for t in touched if t is not None]
-        table = table.where(F.col("trip_date").isin(days))
-    bad = table.where(~F.col("valid"))
-    (bad.hint("rebalance", "trip_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("trip_date").parquet(quarantine_path))
-    if touched is None:
-        return
-    # A touched day whose trips are all valid now writes no rows above, so its
-    # earlier quarantine partition (if any) is overwritten with nothing here.
-    still_bad = {r[0] for r in bad.select("trip_date").distinct().collect()}
-    stale = set(_partition_values(spark, quarantine_path, "trip_date")) & {str(d) for d in days if d not in still_bad}
-    empty = spark.createDataFrame([], bad.drop("trip_date").schema)
-    for day in sorted(stale):
-        empty.write.mode("overwrite").parquet(f"{quarantine_path}/trip_date={day}")
+    rows = prepare_trips(landed)
+    add_batch(rows, table_path, batch, "trip_id", "ingested_at", partition_by="trip_date")
+    table = current_rows(spark, table_path, rows.schema, "trip_id", "ingested_at")
+    table.where(~F.col("valid")).write.mode("overwrite").parquet(quarantine_path)
+    return table
 
 
-def _partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Values of ``column`` that have a partition folder under ``path``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    prefix = f"{column}="
-    return [st.getPath().getName()[len(prefix):] for st in fs.listStatus(hpath)
-            if st.isDirectory() and st.getPath().getName().startswith(prefix)]
+def landed_state(landed: DataFrame) -> str:
+    """A name for the present content of landed files: newest file time and row count."""
+    state = landed.agg(F.unix_micros(F.max("_metadata.file_modification_time")).alias("at"),
+                       F.count("*").alias("rows")).first()
+    return f"{state['at'] or 0}-{state['rows']}"
 
 
 def trips_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed trips into the trip table (partitioned by trip date) and return it."""
-    path = table_dir(spark, data_dir, TRIP_TABLE)
-    ingest_trips(spark, read_table(spark, data_dir, "trips"), path,
-                 table_dir(spark, data_dir, TRIP_QUARANTINE))
+    landed = read_table(spark, data_dir, "trips")
+    table = ingest_trips(spark, landed, landed_state(landed), table_dir(spark, data_dir, TRIP_TABLE),
+                         table_dir(spark, data_dir, TRIP_QUARANTINE)).drop("reason")
     cols = ["trip_id", "driver_id", "driver_key", "route_id", "vin", "start_date", "stop_date", "trip_date",
             "distance_km", "total_fuel_liters", "had_breakdown", "ingested_at", "valid"]
-    table = spark.read.parquet(path).drop("reason")
     return table.select(*cols, *[c for c in table.columns if c not in cols])
 
 

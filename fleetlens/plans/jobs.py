@@ -27,7 +27,7 @@ from fleetlens.plans import segmentation as SEG
 from fleetlens.plans.outputs import save, table_dir
 from fleetlens.plans.profiling import DESCRIBE_COLUMNS
 from fleetlens.sources.tables import read_table
-from fleetlens.streaming.upsert import table_exists
+from fleetlens.streaming.batches import is_finished
 
 DRIVER_SCORE_COLUMNS = ["safety_score", "efficiency_score", "compliance_score", "driver_score_base",
                         "driver_score_final", "km_balance", "km_balance_scaled", "driver_score_adjusted"]
@@ -217,10 +217,10 @@ def fleet_scoring_run(spark: SparkSession, data_dir: str, run: str | None = None
     """
     if run is None:
         names = (f"nightly-{night}" for night in count(1))
-        run = next(r for r in names if not table_exists(spark, stage_marker(spark, data_dir, r, stages[-1][0])))
+        run = next(r for r in names if not is_finished(spark, stage_marker(spark, data_dir, r, stages[-1][0])))
     for name, stage in stages:
         marker = stage_marker(spark, data_dir, run, name)
-        if table_exists(spark, marker):
+        if is_finished(spark, marker):
             continue
         stage(spark, data_dir)
         spark.createDataFrame([(run, name)], "run string, stage string").withColumn(

@@ -1,12 +1,11 @@
 """Streaming jobs over landed files: trip upserts, telematics parsing, daily CO2 by depot.
 
 Each job reads the landing folder as a file stream with a declared schema and
-merges every micro-batch with ``foreachBatch`` into partitioned tables in the
-shared output folder. The stream checkpoint records which files were
-processed; the merges are idempotent, so a restart that replays the last
-epoch gives the same tables as an uninterrupted run. Per-trip state (needed so
-corrections replace earlier values and repeats never count twice) is the
-merged trip table itself, which lives in shared storage, not in executor memory.
+adds every micro-batch to a table in the shared output folder. The stream
+checkpoint, kept inside the table's folder, records which files were processed.
+A restart that replays the last epoch finds its batch stored already or writes
+it whole. Readers take the newest version of each row, so corrections replace
+earlier values and repeats never count twice, however late they arrive.
 """
 
 from __future__ import annotations
@@ -15,13 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions import driver_key
-from fleetlens.operators.current import current_drivers
+from fleetlens.operators.current import latest_per_key
 from fleetlens.operators.telemetry import feature_columns, parse_reports
 from fleetlens.operators.trips import CO2_PER_LITRE
 from fleetlens.plans.outputs import table_dir
 from fleetlens.sources.tables import SCHEMAS, read_table
-from fleetlens.streaming.upsert import table_exists, upsert
-
+from fleetlens.streaming.batches import add_batch, current_rows
 
 
 def landed_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -46,11 +44,15 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
-    """Process everything available now, then stop (restartable from ``checkpoint``)."""
-    q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+def load_stream(stream: DataFrame, path: str, key: str, order: str) -> DataFrame:
+    """Add everything landed by now to the table at ``path``, then return its current rows."""
+    def store(batch: DataFrame, epoch_id: int) -> None:
+        add_batch(batch, path, epoch_id, key, order)
+
+    query = (stream.writeStream.foreachBatch(store).option("checkpointLocation", f"{path}/_checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return current_rows(stream.sparkSession, path, stream.schema, key, order)
 
 
 # ------------------------------------------------------------------ trips
@@ -59,42 +61,28 @@ STREAM_TRIP_COLUMNS = ["trip_id", "driver_id", "route_id", "vin", "start_date",
                        "total_fuel_liters", "ingested_at"]
 
 
-def trip_upsert_handler(table_path: str):
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        upsert(batch.withColumn("trip_date", F.to_date("start_date")), table_path, "trip_id",
-               ["ingested_at"], "trip_date")
-    return handle
-
-
 def trips_stream_upsert(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Stream landed trips into the trip table, newest ``ingested_at`` per ``trip_id`` winning.
 
-    Late rows (up to 90 days after the trip started) still land in their trip's
-    date partition; only that partition is rewritten.
+    A late row or a correction counts whenever it arrives, also if it moves its
+    trip to another day.
     """
-    table = table_dir(spark, data_dir, "stream_trips")
-    run_to_end(landed_stream(spark, data_dir, "trips", max_files), trip_upsert_handler(table),
-               table_dir(spark, data_dir, "_stream_checkpoints", "trips_upsert"))
-    return spark.read.parquet(table).select(*STREAM_TRIP_COLUMNS)
+    return stream_trips(spark, data_dir, "stream_trips", max_files).select(*STREAM_TRIP_COLUMNS)
 
 
-# ------------------------------------------------------------------ telematics
+def stream_trips(spark: SparkSession, data_dir: str, table: str, max_files: int | None = None) -> DataFrame:
+    return load_stream(landed_stream(spark, data_dir, "trips", max_files), table_dir(spark, data_dir, table),
+                       "trip_id", "ingested_at")
 
-def telemetry_handler(table_path: str):
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        parsed = parse_reports(batch)
-        rows = parsed.select(*feature_columns(), "received_at", "source_file", "_bad", "payload")
-        upsert(rows, table_path, "report_id", ["received_at"], "period_start")
-    return handle
 
+# ------------------------------------------------------------------ telematics
 
 def telemetry_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream landed telematics reports: latest delivery per report, parsed; bad payloads
     are kept only in the quarantine view."""
-    table = table_dir(spark, data_dir, "stream_telemetry")
-    run_to_end(landed_stream(spark, data_dir, "telemetry_reports"), telemetry_handler(table),
-               table_dir(spark, data_dir, "_stream_checkpoints", "telemetry"))
-    landed = spark.read.parquet(table)
+    reports = parse_reports(landed_stream(spark, data_dir, "telemetry_reports")).select(
+        *feature_columns(), "received_at", "source_file", "_bad", "payload")
+    landed = load_stream(reports, table_dir(spark, data_dir, "stream_telemetry"), "report_id", "received_at")
     quarantine = landed.where(F.col("_bad")).select("report_id", "received_at", "source_file", "payload",
                                                     F.lit("payload is not a valid JSON object").alias("reason"))
     quarantine.write.mode("overwrite").parquet(table_dir(spark, data_dir, "stream_telemetry_quarantine"))
@@ -111,38 +99,22 @@ def daily_totals(trips: DataFrame, drivers: DataFrame) -> DataFrame:
     usable = trips.where((F.col("distance_km") > 0) & F.col("total_fuel_liters").isNotNull()
                          & F.col("start_date").isNotNull())
     usable = usable.withColumn("_k", driver_key("driver_id")).where(F.col("_k").isNotNull())
-    depots = drivers.select(driver_key("driver_id").alias("_k"), "depot_id")
+    depots = latest_per_key(drivers.select(driver_key("driver_id").alias("_k"), "updated_at", "depot_id"),
+                            "_k", "updated_at")
     j = usable.join(depots, "_k", "left")
     return j.groupBy(F.to_date("start_date").alias("trip_date"), "depot_id").agg(
         F.count("*").alias("trips"), F.sum("distance_km").alias("distance_km"),
         (F.lit(CO2_PER_LITRE) * F.sum("total_fuel_liters")).alias("co2_kg"))
 
 
-def emissions_handler(spark: SparkSession, state_path: str, daily_path: str, drivers: DataFrame):
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        dated = batch.withColumn("trip_date", F.to_date("start_date"))
-        upsert(dated, state_path, "trip_id", ["ingested_at"], "trip_date")
-        days = [r[0] for r in dated.select("trip_date").distinct().collect()]
-        if not days:
-            return
-        trips = spark.read.parquet(state_path).where(F.col("trip_date").isin(days))
-        daily = daily_totals(trips, drivers).checkpoint(eager=True)
-        (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("trip_date").parquet(daily_path))
-    return handle
-
-
 def daily_emissions_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    """Daily fleet CO2 per depot, kept current as trips land, late or corrected."""
-    drivers = current_drivers(read_table(spark, data_dir, "drivers")).select("driver_id", "depot_id").cache()
-    state = table_dir(spark, data_dir, "stream_emission_trips")
-    daily = table_dir(spark, data_dir, "stream_daily_emissions")
-    run_to_end(landed_stream(spark, data_dir, "trips", max_files), emissions_handler(spark, state, daily, drivers),
-               table_dir(spark, data_dir, "_stream_checkpoints", "daily_emissions"))
-    if not table_exists(spark, daily):
-        return spark.createDataFrame([], "trip_date date, depot_id bigint, trips bigint, distance_km double, "
-                                         "co2_kg double")
-    return spark.read.parquet(daily).select("trip_date", "depot_id", "trips", "distance_km", "co2_kg")
+    """Daily fleet CO2 per depot, kept current as trips land, late or corrected.
+
+    Totals come from the current trips and drivers, so a day that loses its last
+    usable trip disappears and a driver who moves takes past trips along.
+    """
+    trips = stream_trips(spark, data_dir, "stream_emission_trips", max_files)
+    return daily_totals(trips, read_table(spark, data_dir, "drivers"))
 
 
 DAILY_EMISSIONS_STREAM_SQL = """
@@ -151,7 +123,7 @@ u AS (SELECT *, upper(trim(driver_id)) AS k FROM t
       WHERE distance_km > 0 AND total_fuel_liters IS NOT NULL AND start_date IS NOT NULL
         AND upper(trim(driver_id)) IS NOT NULL),
 d AS (SELECT upper(trim(driver_id)) AS k, depot_id FROM drivers
-      QUALIFY row_number() OVER (PARTITION BY driver_id ORDER BY updated_at DESC) = 1)
+      QUALIFY row_number() OVER (PARTITION BY upper(trim(driver_id)) ORDER BY updated_at DESC) = 1)
 SELECT CAST(start_date AS DATE) AS trip_date, d.depot_id, CAST(count(*) AS BIGINT) AS trips,
        sum(distance_km) AS distance_km, 2.68e0 * sum(total_fuel_liters) AS co2_kg
 FROM u LEFT JOIN d USING (k) GROUP BY 1, 2"""

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from fleetlens.plans import ingest as I
 from fleetlens.plans import telemetry as TQ
+from fleetlens.sources.tables import DRIVERS, TRIPS, read_table
 from fleetlens.streaming import jobs as SJ
+from fleetlens.streaming.batches import add_batch, current_rows
 from tests.oracle import assert_same, duck
 
 
@@ -46,16 +51,53 @@ def test_daily_emissions_stream(spark, data_root):
     assert_same(SJ.daily_emissions_stream(spark, data_dir), duck(data_dir), SJ.DAILY_EMISSIONS_STREAM_SQL)
 
 
-def test_replayed_epoch_is_harmless(spark, data_root):
-    from fleetlens.sources.tables import read_table
+def test_replayed_and_interrupted_batches_are_harmless(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
-    out = tempfile.mkdtemp(prefix="fleetlens-replay-")
-    handle = SJ.trip_upsert_handler(os.path.join(out, "t"))
-    batch = read_table(spark, data_dir, "trips")
-    handle(batch, 0)
-    handle(batch, 0)
-    assert_same(spark.read.parquet(os.path.join(out, "t")).select(*SJ.STREAM_TRIP_COLUMNS), duck(data_dir),
-                SJ.TRIPS_STREAM_UPSERT_SQL)
+    path = os.path.join(tempfile.mkdtemp(prefix="fleetlens-replay-"), "t")
+    landed = read_table(spark, data_dir, "trips")
+    add_batch(landed, path, 0, "trip_id", "ingested_at")
+    add_batch(landed, path, 0, "trip_id", "ingested_at")
+    # A write that stopped half way leaves files without the marker of a finished batch.
+    landed.limit(5).withColumn("trip_id", F.lit(-1).cast("long")).write.parquet(f"{path}/batch=1")
+    os.remove(f"{path}/batch=1/_SUCCESS")
+    table = current_rows(spark, path, landed.schema, "trip_id", "ingested_at")
+    assert_same(table.select(*SJ.STREAM_TRIP_COLUMNS), duck(data_dir), SJ.TRIPS_STREAM_UPSERT_SQL)
+    add_batch(landed, path, 1, "trip_id", "ingested_at")
+    table = current_rows(spark, path, landed.schema, "trip_id", "ingested_at")
+    assert_same(table.select(*SJ.STREAM_TRIP_COLUMNS), duck(data_dir), SJ.TRIPS_STREAM_UPSERT_SQL)
+
+
+def _rows(spark, schema, rows):
+    return spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
+
+
+def test_corrections_that_change_the_day_or_the_depot(spark):
+    """Made-up trips: one moves to another day, one loses its fuel figure, and a driver changes depot."""
+    landing = tempfile.mkdtemp(prefix="fleetlens-landing-")
+    day = lambda d, hour=8: dt.datetime(2024, 5, d, hour)
+
+    def trip(n, start, fuel, arrived):
+        return {"trip_id": n, "driver_id": " drv1", "start_date": start, "distance_km": 10.0,
+                "total_fuel_liters": fuel, "ingested_at": arrived}
+
+    def land(name, schema, rows):
+        _rows(spark, schema, rows).coalesce(1).write.mode("append").parquet(f"{landing}/{name}.parquet")
+
+    def totals():
+        return sorted((r.trip_date.day, r.depot_id, r.trips) for r in SJ.daily_emissions_stream(spark, landing).collect())
+
+    _fresh_output(spark)
+    land("drivers", DRIVERS, [{"driver_id": "DRV1", "depot_id": 1, "updated_at": day(1)},
+                              {"driver_id": "drv1 ", "depot_id": 1, "updated_at": day(1)}])
+    land("trips", TRIPS, [trip(1, day(1), 5.0, day(3)), trip(2, day(2), 5.0, day(3)), trip(3, day(4), 5.0, day(5))])
+    assert totals() == [(1, 1, 1), (2, 1, 1), (4, 1, 1)]
+    assert SJ.trips_stream_upsert(spark, landing).count() == 3
+    assert I.trips_ingest(spark, landing).count() == 3
+    land("trips", TRIPS, [trip(1, day(2), 5.0, day(6)), trip(3, day(4), None, day(6))])
+    land("drivers", DRIVERS, [{"driver_id": "DRV1", "depot_id": 2, "updated_at": day(6)}])
+    assert totals() == [(2, 2, 2)]
+    for table in (SJ.trips_stream_upsert(spark, landing), I.trips_ingest(spark, landing)):
+        assert sorted((r.trip_id, r.start_date.day) for r in table.collect()) == [(1, 2), (2, 2), (3, 4)]
 
 
 def test_telemetry_stream_equals_batch(spark, data_root):
@@ -67,8 +109,6 @@ def test_telemetry_stream_equals_batch(spark, data_root):
 
 def test_stream_restart_with_new_files_equals_one_run(spark, data_root):
     """Land the trips in three parts, stop after the first, restart: same final tables."""
-    from pyspark.sql import functions as F
-    from fleetlens.sources.tables import read_table
     src = f"{data_root}/sf0.001"
     landing = tempfile.mkdtemp(prefix="fleetlens-landing-")
     trips = read_table(spark, src, "trips")
@@ -88,27 +128,20 @@ def test_stream_restart_with_new_files_equals_one_run(spark, data_root):
 
 
 def test_corrected_trip_leaves_the_quarantine(spark):
-    from fleetlens.sources.tables import TRIPS
     out = tempfile.mkdtemp(prefix="fleetlens-quarantine-")
     table, quarantine = os.path.join(out, "t"), os.path.join(out, "q")
 
-    def batch(rows):
-        base = {f.name: None for f in TRIPS.fields}
-        full = [{**base, **r} for r in rows]
-        return spark.createDataFrame([tuple(r[f.name] for f in TRIPS.fields) for r in full], TRIPS)
-
-    import datetime as dt
     start, stop = dt.datetime(2024, 5, 1, 8), dt.datetime(2024, 5, 1, 12)
     # Made-up trips: trip 1 first arrives without a distance, trip 2 is fine.
-    first = batch([{"trip_id": 1, "vin": "V1", "start_date": start, "stop_date": stop, "distance_km": None,
+    first = _rows(spark, TRIPS, [{"trip_id": 1, "vin": "V1", "start_date": start, "stop_date": stop, "distance_km": None,
                     "ingested_at": dt.datetime(2024, 5, 2)},
                    {"trip_id": 2, "vin": "V2", "start_date": start, "stop_date": stop, "distance_km": 50.0,
                     "ingested_at": dt.datetime(2024, 5, 2)}])
-    I.ingest_trips(spark, first, table, quarantine)
+    I.ingest_trips(spark, first, "first", table, quarantine)
     assert [r.trip_id for r in spark.read.parquet(quarantine).collect()] == [1]
     assert spark.read.parquet(quarantine).first().reason == "missing distance"
-    fix = batch([{"trip_id": 1, "vin": "V1", "start_date": start, "stop_date": stop, "distance_km": 80.0,
+    fix = _rows(spark, TRIPS, [{"trip_id": 1, "vin": "V1", "start_date": start, "stop_date": stop, "distance_km": 80.0,
                   "ingested_at": dt.datetime(2024, 5, 3)}])
-    I.ingest_trips(spark, fix, table, quarantine)
-    assert spark.read.parquet(table).where("valid").count() == 2
+    trips = I.ingest_trips(spark, fix, "fix", table, quarantine)
+    assert trips.where("valid").count() == 2
     assert spark.read.parquet(quarantine).count() == 0
