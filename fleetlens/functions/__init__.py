@@ -2,5 +2,5 @@
 
 from fleetlens.functions.columns import (
     clip, all_numbers, r2, rnd, safe_div, hms_to_seconds, lenient_double, driver_key, is_number,
-    fixed_id, fixed, signed_fixed,
+    fixed_id, fixed, signed_fixed, correlation,
 )

@@ -74,6 +74,13 @@ def safe_div(num, den) -> Column:
     return F.try_divide(_col(num), _col(den))
 
 
+def correlation(x, y) -> Column:
+    """Pearson's r of two columns, as an aggregate over rows where both are numbers; null if either is constant."""
+    both = is_number(x) & is_number(y)
+    a, b = (F.when(both, _col(c).cast("double")) for c in (x, y))
+    return safe_div(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+
+
 HMS_PATTERN = r"^(\d+):([0-5]\d):([0-5]\d)$"
 
 

@@ -166,11 +166,12 @@ PAIR_SCHEMA = T.StructType([T.StructField("route_id", T.StringType()),
                             T.StructField("price", T.DoubleType())])
 
 
-def prune_candidates(d: DataFrame, r: DataFrame, by: list[str]) -> DataFrame:
+def prune_candidates(d: DataFrame, r: DataFrame, by: list[str], prefer_low_km: bool = False) -> DataFrame:
     """Drop drivers that no optimal assignment needs, before they are shuffled to a solve.
 
     At one score level a group's routes rank drivers by ``-b`` (ordinary routes)
-    or ``0.2*safety - b/1000`` (dangerous routes). With ``m`` routes in the group,
+    or ``0.2*safety - b/1000`` (dangerous routes), with ``b`` negated if low
+    mileage is preferred. With ``m`` routes in the group,
     keeping the ``m`` best of each order at each level is lossless: a route held
     by a dropped driver can swap to one of ``m`` kept drivers of the same level
     that are at least as good, and at most ``m - 1`` of them are taken. The
@@ -181,13 +182,14 @@ def prune_candidates(d: DataFrame, r: DataFrame, by: list[str]) -> DataFrame:
     top = counts.agg(F.max("_m")).first()[0]
     if top is None:
         return d.limit(0)
-    lvl = d.withColumns({"_lvl": _level(F.col("s")),
-                         "_g1": F.lit(0.2) * F.col("safety") - F.col("b") / F.lit(1000.0)})
-    w0 = Window.partitionBy(*by, "_lvl").orderBy(F.asc("b"), "driver_id")
+    km = -F.col("b") if prefer_low_km else F.col("b")
+    lvl = d.withColumns({"_lvl": _level(F.col("s")), "_g0": km,
+                         "_g1": F.lit(0.2) * F.col("safety") - km / F.lit(1000.0)})
+    w0 = Window.partitionBy(*by, "_lvl").orderBy(F.asc("_g0"), "driver_id")
     w1 = Window.partitionBy(*by, "_lvl").orderBy(F.desc("_g1"), "driver_id")
     r0 = lvl.withColumn("_rn", F.row_number().over(w0)).where(F.col("_rn") <= F.lit(int(top)))
     r1 = lvl.withColumn("_rn", F.row_number().over(w1)).where(F.col("_rn") <= F.lit(int(top)))
-    kept = r0.unionByName(r1).drop("_rn", "_lvl", "_g1").dropDuplicates(["driver_id", *by])
+    kept = r0.unionByName(r1).drop("_rn", "_lvl", "_g0", "_g1").dropDuplicates(["driver_id", *by])
     return kept.join(counts, by).drop("_m")
 
 
@@ -262,7 +264,7 @@ def optimal_assignment(drivers: DataFrame, routes: DataFrame, by: str = "depot_i
     Output: ``by, route_id, driver_id, match_score``, one row per assigned route.
     """
     d, r = driver_side(drivers), route_side(routes)
-    d = prune_candidates(d, r, [by])
+    d = prune_candidates(d, r, [by], prefer_low_km)
     return solve_groups(d, r, [by], prefer_low_km)
 
 
@@ -314,7 +316,7 @@ def blocked_assignment(drivers: DataFrame, routes: DataFrame, block_routes: int
     d = driver_side(drivers).drop("depot_id")
     r = route_side(routes).drop("depot_id")
     d = prune_candidates(d.withColumn("_pool", F.lit(0)), r.withColumn("_pool", F.lit(0)),
-                         ["_pool"]).drop("_pool")
+                         ["_pool"], prefer_low_km).drop("_pool")
     m = r.count()
     n = d.count()
     spark = drivers.sparkSession

@@ -110,7 +110,11 @@ def fleet_emissions(trips: DataFrame) -> DataFrame:
     is pinned in the shared checkpoint folder and every fleet figure comes from it.
     """
     checkpoint_dir(trips.sparkSession)
-    rollup = driver_rollup(trips, with_span=True).checkpoint(eager=True)
+    return against_fleet(driver_rollup(trips, with_span=True).checkpoint(eager=True))
+
+
+def against_fleet(rollup: DataFrame) -> DataFrame:
+    """Fleet figures and each driver's gap, from a driver rollup that has trip spans."""
     span = rollup.agg((F.datediff(F.to_date(F.max("_last")), F.to_date(F.min("_first"))) + F.lit(1))
                       .alias("_days"))
     fleet = rollup.agg(F.sum("co2_kg").alias("fleet_co2_kg"),

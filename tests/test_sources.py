@@ -57,10 +57,11 @@ def test_rows_do_not_depend_on_partitioning(spark, sf001):
 
 
 def test_columns_without_numbers_stay_null(spark):
-    table = spark.createDataFrame([("a", None, 5), ("b", float("nan"), 5)], "id string, x double, n long")
-    for stored, n in ((table, 5), (table.limit(0), None)):
-        twin = SY.synthesize(table, "id", SY.measure(stored, ["x", "n"])).orderBy("id").collect()
-        assert [tuple(r) for r in twin] == [("a", None, n), ("b", None, n)]
+    table = spark.createDataFrame([("a", None, 5, 2), ("b", float("nan"), 5, 2)],
+                                  "id string, x double, n long, m int")
+    for stored, n, m in ((table, 5, 2), (table.limit(0), None, None)):
+        twin = SY.synthesize(table, "id", SY.measure(stored, ["x", "n", "m"])).orderBy("id").collect()
+        assert [tuple(r) for r in twin] == [("a", None, n, m), ("b", None, n, m)]
 
 
 def test_twin_of_stored_table_has_one_row_per_id(spark, sf001):
