@@ -297,16 +297,18 @@ def assignment_upper_bound(drivers: DataFrame, routes: DataFrame, by: str = "dep
 
 # ------------------------------------------------------------------ blocked pool
 
-def blocked_assignment(drivers: DataFrame, routes: DataFrame, block_routes: int = 200,
-                       rounds: int = 4, seed: int = 17, prefer_low_km: bool = False):
+def blocked_assignment(drivers: DataFrame, routes: DataFrame, block_routes: int = 1000, max_gap: float = 0.01,
+                       rounds: int = 50, seed: int = 17, prefer_low_km: bool = False):
     """Near-optimal assignment of one pool (all groups together).
 
     Routes and drivers are dealt into blocks of about ``block_routes`` routes by
     a seeded hash and each block is solved exactly. Each later round re-deals
     matched pairs as units, so every block starts from a feasible part of the
-    current solution and its exact solve can only keep or raise the total. A
-    pool that fits one block is solved exactly. Rounds are checkpointed so
-    lineage stays short and a lost executor recomputes one round at most.
+    current solution and its exact solve can only keep or raise the total. Rounds
+    go on until the total is proven to lie within ``max_gap`` (a share) of the
+    optimum; without that proof after ``rounds`` rounds it is an error, and larger
+    blocks help. A pool that fits one block is solved exactly. Rounds are
+    checkpointed, so a lost executor recomputes one round at most.
 
     Returns ``(pairs, report)``: ``route_id, driver_id, match_score`` and one
     row with ``routes, total_weight, upper_bound, gap, status``; the bound is
@@ -328,8 +330,6 @@ def blocked_assignment(drivers: DataFrame, routes: DataFrame, block_routes: int
                                        "gap double, status string")
         return empty, report
     blocks = max(1, -(-m // block_routes))
-    if blocks == 1:
-        rounds = 1
     current = None
     for k in range(rounds):
         salt = F.lit(seed * 1009 + k)
@@ -346,21 +346,28 @@ def blocked_assignment(drivers: DataFrame, routes: DataFrame, block_routes: int
                 "_blk", F.pmod(F.xxhash64("driver_id", salt), F.lit(blocks))).drop("_held")
             rb = rb.drop("driver_id")
         solved = solve_groups(db, rb, ["_blk"], prefer_low_km, with_prices=True, partial=True)
-        current = solved.drop("_blk").checkpoint(eager=True)
-    current = _repair(current, d, r, prefer_low_km)
-    pairs = current.select("route_id", "driver_id", "match_score")
+        current = _repair(solved.drop("_blk").checkpoint(eager=True), d, r, prefer_low_km)
+        report = _proof(current, d, r, prefer_low_km).checkpoint(eager=True)
+        proof = report.first()
+        if proof.gap <= max_gap * abs(proof.upper_bound) or proof.status == "Optimal":
+            return current.select("route_id", "driver_id", "match_score"), report
+    raise RuntimeError(f"after {rounds} rounds the assignment may still lie {proof.gap} below the optimum; "
+                       "raise block_routes")
+
+
+def _proof(current: DataFrame, d: DataFrame, r: DataFrame, prefer_low_km: bool) -> DataFrame:
+    """One row: the total of an assignment, an upper bound of any total, and the gap between them."""
     priced = d.join(current.select("driver_id", "price"), "driver_id", "left").fillna(0.0, ["price"])
-    best = best_driver_per_route(priced.withColumn("_pool", F.lit(0)),
-                                 r.withColumn("_pool", F.lit(0)), ["_pool"], price="price")
+    best = best_driver_per_route(priced.withColumn("_pool", F.lit(0)), r.withColumn("_pool", F.lit(0)), ["_pool"],
+                                 price="price", prefer_low_km=prefer_low_km)
     bound = attach_one_row(best.agg(F.sum("priced_score").alias("_a")),
                            priced.agg(F.sum("price").alias("_p")))
-    totals = pairs.agg(F.count("*").alias("routes"), F.sum("match_score").alias("total_weight"))
-    report = (attach_one_row(totals, bound)
-              .select("routes", "total_weight", (F.col("_a") + F.col("_p")).alias("upper_bound"))
-              .withColumn("gap", F.col("upper_bound") - F.col("total_weight"))
-              .withColumn("status", F.when(F.col("gap") <= F.lit(1e-6) * F.greatest(
-                  F.lit(1.0), F.abs("upper_bound")), F.lit("Optimal")).otherwise(F.lit("Feasible"))))
-    return pairs, report
+    totals = current.agg(F.count("*").alias("routes"), F.sum("match_score").alias("total_weight"))
+    within = F.col("gap") <= F.lit(1e-6) * F.greatest(F.lit(1.0), F.abs("upper_bound"))
+    return (attach_one_row(totals, bound)
+            .select("routes", "total_weight", (F.col("_a") + F.col("_p")).alias("upper_bound"))
+            .withColumn("gap", F.col("upper_bound") - F.col("total_weight"))
+            .withColumn("status", F.when(within, F.lit("Optimal")).otherwise(F.lit("Feasible"))))
 
 
 def _repair(current: DataFrame, d: DataFrame, r: DataFrame, prefer_low_km: bool) -> DataFrame:

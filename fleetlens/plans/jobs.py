@@ -180,10 +180,6 @@ def segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ nightly run
 
-def _drivers_current_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return save(spark, data_dir, "drivers_current", SQ.drivers_current(spark, data_dir))
-
-
 def _matching_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching_from(spark, data_dir, _stored(spark, data_dir, "drivers_scored"),
                          _stored(spark, data_dir, "routes_scored"))
@@ -192,7 +188,7 @@ def _matching_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 RUN_STAGES = (
     ("trips_ingest", ingest.trips_ingest),
     ("telemetry_features", telemetry.telemetry_features),
-    ("drivers_current", _drivers_current_stage),
+    ("drivers_current", SQ.drivers_current),
     ("route_metrics_refresh", trips.route_metrics_refresh),
     ("driver_scoring", driver_scoring),
     ("route_scoring", route_scoring),

@@ -15,8 +15,9 @@ from fleetlens.functions import sql as Q
 from fleetlens.operators import matching as M
 from fleetlens.operators.frames import attach_one_row, number_rows, ranked_top
 from fleetlens.operators.profiling import equal_width_histogram
-from fleetlens.session import checkpoint_dir
+from fleetlens.plans.outputs import save
 from fleetlens.plans.scoring import SCORED_DRIVERS_SQL, SCORED_ROUTES_SQL, scored_drivers, scored_routes
+from fleetlens.session import checkpoint_dir
 
 
 class MatchInputs:
@@ -63,10 +64,15 @@ def compatibility_range(spark, data_dir) -> DataFrame:
 
 
 def optimal_assignment(spark, data_dir) -> DataFrame:
-    """One driver per route within each depot, maximising each depot's total weight."""
+    """One driver per route within each depot, maximising each depot's total weight.
+
+    The pairs are written as a table, with each depot's status beside it.
+    """
     x = MatchInputs(spark, data_dir)
-    return M.optimal_assignment(x.drivers, x.routes, "depot_id").select(
-        "depot_id", "route_id", "driver_id", "match_score")
+    pairs = save(spark, data_dir, "optimal_assignment", M.optimal_assignment(x.drivers, x.routes, "depot_id").select(
+        "depot_id", "route_id", "driver_id", "match_score"))
+    save(spark, data_dir, "optimal_assignment_status", M.assignment_status(x.drivers, x.routes, pairs, "depot_id"))
+    return pairs
 
 
 def assignment_status(spark, data_dir) -> DataFrame:
@@ -81,15 +87,15 @@ def assignment_upper_bound(spark, data_dir) -> DataFrame:
         "depot_id", F.col("routes").cast("long"), "upper_bound")
 
 
-def fleet_assignment_with_report(spark, data_dir, block_routes: int = 200, rounds: int = 4):
-    x = MatchInputs(spark, data_dir)
-    return M.blocked_assignment(x.drivers, x.routes, block_routes=block_routes, rounds=rounds)
-
+def fleet_assignment(spark, data_dir, max_gap: float = 0.01) -> DataFrame:
+    """Assignment of the whole fleet as one pool, ignoring depots, proven to lie within ``max_gap`` of the best.
 
-def fleet_assignment(spark, data_dir) -> DataFrame:
-    """Near-optimal assignment of the whole fleet as one pool, ignoring depots."""
-    pairs, _ = fleet_assignment_with_report(spark, data_dir)
-    return pairs
+    The pairs are written as a table, with the total weight and its proven upper bound beside it.
+    """
+    x = MatchInputs(spark, data_dir)
+    pairs, report = M.blocked_assignment(x.drivers, x.routes, max_gap=max_gap)
+    save(spark, data_dir, "fleet_assignment_report", report)
+    return save(spark, data_dir, "fleet_assignment", pairs)
 
 
 def assignment_detail_of(x: MatchInputs, assignment: DataFrame) -> DataFrame:

@@ -13,20 +13,21 @@ from fleetlens.functions import safe_div
 from fleetlens.functions import sql as Q
 from fleetlens.operators.current import current_drivers, current_routes
 from fleetlens.operators.scoring import TIERS, driver_scores, route_scores
+from fleetlens.plans.outputs import save
 from fleetlens.sources.tables import read_table
 
 
 # ---------------------------------------------------------------- dimensions
 
 def drivers_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest evaluation row per driver, with ``known_depot``."""
-    return current_drivers(read_table(spark, data_dir, "drivers"),
-                           read_table(spark, data_dir, "depots"))
+    """Latest evaluation row per driver, with ``known_depot``, written as the driver table."""
+    return save(spark, data_dir, "drivers_current",
+                current_drivers(read_table(spark, data_dir, "drivers"), read_table(spark, data_dir, "depots")))
 
 
 def routes_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest row per route."""
-    return current_routes(read_table(spark, data_dir, "routes"))
+    """Latest row per route, written as the route table."""
+    return save(spark, data_dir, "routes_current", current_routes(read_table(spark, data_dir, "routes")))
 
 
 def preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

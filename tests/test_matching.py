@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators import matching as M
 from fleetlens.operators.assignment_kernel import match_weights, max_weight_assignment
 from fleetlens.plans import matching as PM
+from fleetlens.plans.outputs import table_dir
 from tests.oracle import assert_same, duck
 
 DRIVER_COLS = ("driver_id string, depot_id long, driver_score_adjusted double, km_balance double, "
@@ -138,7 +139,7 @@ def test_matches_reference_sql(spark, data_root, query, sql, folder):
 def test_blocked_assignment_near_optimal(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     x = PM.MatchInputs(spark, data_dir)
-    pairs, report = M.blocked_assignment(x.drivers, x.routes, block_routes=12, rounds=4)
+    pairs, report = M.blocked_assignment(x.drivers, x.routes, block_routes=12, max_gap=0.01)
     got = pairs.toPandas()
     d = x.drivers.toPandas().sort_values("driver_id")
     r = x.routes.toPandas().sort_values("route_id")
@@ -153,6 +154,15 @@ def test_blocked_assignment_near_optimal(spark, data_root):
     rep = report.first()
     assert rep.upper_bound >= best - 1e-6
     assert rep.total_weight == pytest.approx(total)
+    assert rep.gap <= 0.01 * rep.upper_bound
+
+
+def test_fleet_assignment_is_written_with_its_proof(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    total = PM.fleet_assignment(spark, data_dir).agg(F.sum("match_score")).first()[0]
+    proof = spark.read.parquet(table_dir(spark, data_dir, "fleet_assignment_report")).first()
+    assert proof.status == "Optimal" and proof.total_weight == pytest.approx(total)
+    assert spark.read.parquet(table_dir(spark, data_dir, "fleet_assignment")).count() == proof.routes
 
 
 def test_blocked_assignment_single_block_is_exact(spark, data_root):
