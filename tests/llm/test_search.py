@@ -84,3 +84,20 @@ def test_replies_are_linked_through_their_quotes(spark):
     assert rows == {"a": ("a", 0, None, "Shall we meet?"), "b": ("a", 1, "a", "Yes."), "c": ("a", 2, "b", "Fine"),
                     "d": ("a", 1, "a", "Late"), "e": ("e", 0, None, "No quote of this mailbox"), "f": ("f", 0, None, "")}
     assert replies.conversations(messages.limit(0)).collect() == []
+
+
+def test_replies_may_quote_a_part_or_answer_between_the_lines(spark):
+    # Made-up mails for the test.
+    plan = "Hi Ann,\n\nThe van leaves the depot at six. Can you\ndrive it to Porto?\n\nThe invoice for May is still open.\n\nThanks, Bo"
+    mails = [("a", 1, plan), ("b", 2, "Hi Ann,\n\nLunch is at noon in the small room.\n\nThanks, Bo"),
+             ("paragraph", 3, "> The invoice for May is still open.\n\nPaid today."),
+             ("inline", 4, "> The van leaves the depot at six. Can you\nToo early.\n> drive it to Porto?\nGladly.\n> [...]"),
+             ("rewrapped", 5, "> Can you drive it\n> to Porto?\nI can too."),
+             ("answer", 6, "> Too early.\n> Gladly.\nThen leave at seven."),
+             ("missing", 7, "> Hi Ann,\n>\n> This mail is not in the mailbox.\n>\n> Thanks, Bo\nI see."),
+             ("greeting", 8, "> Thanks, Bo\nYou are welcome.")]
+    messages = spark.createDataFrame([("m", i, sent, "user", text) for i, sent, text in mails],
+                                     "mailbox string, message_id string, sent long, role string, text string")
+    parents = {r.message_id: r.parent_id for r in replies.conversations(messages).collect()}
+    assert parents == {"a": None, "b": None, "paragraph": "a", "inline": "a", "rewrapped": "a", "answer": "inline",
+                       "missing": None, "greeting": "a"}
