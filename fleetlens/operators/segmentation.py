@@ -23,6 +23,9 @@ DRIVER_FEATURES = ["safety_score", "efficiency_score", "compliance_score", "driv
 ROUTE_FEATURES = ["total_distance_km", "avg_speed_kmh", "navigation_steps_count", "avg_compliance_index",
                   "time_variability_min", "normalized_breakdown_rate", "fuel_efficiency_lt_km"]
 K_RANGE = range(2, 11)
+SAMPLE_STEPS = 300
+#: Means whose rows have not changed differ by less than this share when partial sums arrive in another order.
+ROUNDING = 1e-12
 
 
 def complete_rows(df: DataFrame, features: list[str]) -> DataFrame:
@@ -107,15 +110,16 @@ def _assign_partials(centers: np.ndarray, offsets: np.ndarray, zcols: list[str])
 
 
 def batched_kmeans(points: DataFrame, zcols: list[str], ks, restarts: int = 10, seed: int = 42,
-                   sample_size: int = 10000, max_iter: int = 300):
+                   sample_size: int = 10000, max_iter: int = 100_000):
     """Lowest-inertia k-means centres for every k, from ``restarts`` seeded runs each.
 
     Every (k, restart) model is seeded by k-means++ on a bounded hash sample
     (and refined there), then all models take Lloyd steps together: one
     distributed pass per step emits per-(model, cluster) partial sums, so at
-    most models x k rows reach the Spark driver. Steps continue until no centre
-    moves, so every point is nearest the mean of its own cluster.
-    Returns ``{k: (centers, inertia)}``.
+    most models x k rows reach the Spark driver. A model takes steps until none of
+    its centres moves, so every point is nearest the mean of its own cluster;
+    finished models take no part in later passes. Models still moving after
+    ``max_iter`` passes raise an error. Returns ``{k: (centers, inertia)}``.
     """
     pts = points.select(*zcols).cache()
     h = F.xxhash64(*[F.col(c) for c in zcols], F.lit(seed))
@@ -129,31 +133,43 @@ def batched_kmeans(points: DataFrame, zcols: list[str], ks, restarts: int = 10,
             continue
         for r in range(restarts):
             rng = np.random.default_rng(seed * 100003 + k * 1009 + r)
-            models.append(_lloyd_local(sample, _kmeans_pp(sample, k, rng), max_iter))
+            models.append(_lloyd_local(sample, _kmeans_pp(sample, k, rng), SAMPLE_STEPS))
             keys.append(k)
-    offsets = np.cumsum([0] + [len(c) for c in models])
-    centers = np.concatenate(models)
     schema = T.StructType([T.StructField("m", T.IntegerType()), T.StructField("c", T.IntegerType()),
                            T.StructField("n", T.LongType()),
                            *[T.StructField(f"s{j}", T.DoubleType()) for j in range(len(zcols))],
                            T.StructField("sse", T.DoubleType())])
     sse = np.zeros(len(models))
+    moving = list(range(len(models)))
+    tolerance = ROUNDING * np.abs(sample).max()
     for _ in range(max_iter):
+        offsets = np.cumsum([0] + [len(models[m]) for m in moving])
+        centers = np.concatenate([models[m] for m in moving])
         parts = pts.mapInPandas(_assign_partials(centers, offsets, zcols), schema)
         agg = parts.groupBy("m", "c").agg(*[F.sum(x).alias(x) for x in ["n", *schema.names[3:]]]).toPandas()
         new = centers.copy()
-        sse = np.zeros(len(models))
+        sse[moving] = 0.0
         for row in agg.itertuples(index=False):
             i = offsets[row.m] + row.c
             new[i] = np.array([getattr(row, f"s{j}") for j in range(len(zcols))]) / row.n
-            sse[row.m] += row.sse
-        if np.array_equal(new, centers):
+            sse[moving[row.m]] += row.sse
+        moved = (np.abs(new - centers) > tolerance).any(axis=1)
+        still_moving = []
+        for i, m in enumerate(moving):
+            own = slice(offsets[i], offsets[i + 1])
+            if moved[own].any():
+                models[m] = np.where(moved[own, None], new[own], centers[own])
+                still_moving.append(m)
+        moving = still_moving
+        if not moving:
             break
-        centers = new
+    else:
+        pts.unpersist()
+        raise RuntimeError(f"k-means: {len(moving)} of {len(models)} models still move after {max_iter} passes")
     best = {}
     for m, k in enumerate(keys):
         if k not in best or sse[m] < best[k][1]:
-            best[k] = (centers[offsets[m]:offsets[m + 1]].copy(), float(sse[m]))
+            best[k] = (models[m], float(sse[m]))
     pts.unpersist()
     return best
 

@@ -39,6 +39,18 @@ def test_planted_clusters_are_recovered(spark):
     assert fits[3][1] < fits[2][1]
 
 
+def test_unfinished_centres_are_never_returned(spark):
+    x = np.random.default_rng(3).normal(size=(2000, 2))
+    df = spark.createDataFrame(x.tolist(), "z_a double, z_b double")
+    with pytest.raises(RuntimeError, match="still move"):
+        SG.batched_kmeans(df, ["z_a", "z_b"], [5], restarts=1, sample_size=20, max_iter=2)
+    centers, inertia = SG.batched_kmeans(df, ["z_a", "z_b"], [5], restarts=1, sample_size=20)[5]
+    d = ((x[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
+    labels = d.argmin(axis=1)
+    assert np.allclose(centers, [x[labels == c].mean(axis=0) for c in range(5)], atol=1e-9)
+    assert inertia == pytest.approx(d.min(axis=1).sum())
+
+
 def test_silhouette_matches_brute_force(spark):
     rng = np.random.default_rng(9)
     x = rng.normal(size=(60, 2))
