@@ -1,11 +1,11 @@
 """Removal of long byte strings that occur more than once in a corpus.
 
-Equal strings are found by ranking positions on ever longer strings, as a suffix
-array is built by doubling, until a position is unique or the threshold is
-reached. Only anchors are ranked: an anchor is the smallest hashed place at the
-beginning of a string, so equal strings have theirs at the same place. Anchors
-whose next bytes are unique drop out. The others are ranked on all that their
-strings cover, and single strings only where that leaves a doubt.
+Equal strings are found by grouping hashes. This replaces the prefix doubling of
+a suffix array: no position gets a rank, and no order of suffixes is built. An
+anchor is the smallest hashed place at the beginning of a string, so equal
+strings have theirs at the same place. Anchors whose next bytes are unique drop
+out. The others are grouped by all that their strings cover, and single strings
+are compared only where that leaves a doubt.
 """
 
 from __future__ import annotations
