@@ -18,6 +18,16 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path for a new folder in the shared checkpoint folder, which goes when the application ends."""
+    path = f"{checkpoint_dir(spark)}/fleetlens-llm/{name}-{uuid4().hex}"
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    return f"{path}/data"
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back.
 
@@ -25,10 +35,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     work before them. The folder goes when the application ends.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark)}/fleetlens-llm/{name}-{uuid4().hex}"
+    path = new_folder(spark, name)
     df.write.parquet(path)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
 
 
