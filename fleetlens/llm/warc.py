@@ -25,8 +25,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetlens.llm.frames import CHUNK_CHARS, new_folder, saved, text_chunks
 
-#: Payload bytes in one archive, about.
-ARCHIVE_BYTES = 64 << 20
 #: The dictionary is made from so many bytes of all payloads, about, drawn in pieces of so many characters.
 SAMPLE_BYTES = 4 << 20
 PIECE_CHARS = 4096
@@ -135,8 +133,8 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, date: str |
     payloads = saved(keyed.select("page_id", "key", F.octet_length("html").alias("bytes")), "payloads")
     total = payloads.agg(F.sum("bytes")).first()[0] or 0
     dictionary = make_dictionary(pages, total, date)
-    archives = -(-total // ARCHIVE_BYTES) or 1
-    marked = keyed.repartition(archives, "page_id", "key").join(revisits(payloads, min_bytes), ["page_id", "key"], "left")
+    # The join deals out the pages, once; each of its partitions becomes an archive.
+    marked = keyed.join(revisits(payloads, min_bytes), ["page_id", "key"], "left")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
