@@ -94,13 +94,50 @@ def driver_rollup(trips: DataFrame, slope: float = CARBON_SLOPE, with_span: bool
         F.sum("total_fuel_liters").alias("total_fuel_liters"),
         F.sum("harsh_braking_count").alias("_brakes"), F.sum(counted_km).alias("_brake_km"),
         F.avg("driver_support_score").alias("mean_driver_support"), *span)
+    return driver_rates(agg, slope)
+
+
+def driver_rates(sums: DataFrame, slope: float = CARBON_SLOPE) -> DataFrame:
+    """CO2, rates and carbon score from each driver's summed trips; other columns that start with ``_`` stay."""
     co2 = F.lit(CO2_PER_LITRE) * F.col("total_fuel_liters")
     per_km = safe_div(co2, F.col("total_km"))
-    return agg.select(
+    return sums.select(
         "driver_key", "trips", "total_km", "total_fuel_liters", co2.alias("co2_kg"), per_km.alias("co2_per_km"),
         safe_div(F.lit(100.0) * F.col("_brakes"), F.col("_brake_km")).alias("harsh_braking_per_100km"),
         "mean_driver_support", clip(F.lit(100.0) - F.lit(float(slope)) * per_km).alias("carbon_score"),
-        *(["_first", "_last"] if with_span else []))
+        *[c for c in ("_first", "_last") if c in sums.columns])
+
+
+#: Kilometres and litres are summed in whole millionths, so that a sum loses exactly what is taken from it again.
+MILLIONTHS = 1_000_000
+TOTALS = ["trips", "km", "fuel", "brakes", "brake_km", "support", "support_trips"]
+
+
+def driver_totals(trips: DataFrame) -> DataFrame:
+    """``driver_key`` and the columns of ``TOTALS``: whole numbers that can be added up and subtracted."""
+    km, fuel = (F.round(F.col(c) * MILLIONTHS).cast("long") for c in ("distance_km", "total_fuel_liters"))
+    braked = F.col("harsh_braking_count").isNotNull()
+    parts = [F.lit(1), km, fuel, F.col("harsh_braking_count"), F.when(braked, km), F.col("driver_support_score"),
+             F.col("driver_support_score").isNotNull().cast("long")]
+    return emission_trips(trips).groupBy("driver_key").agg(
+        *[F.coalesce(F.sum(part), F.lit(0)).alias(name) for name, part in zip(TOTALS, parts, strict=True)])
+
+
+def changed_totals(totals: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Driver totals once the trips ``before`` are taken out and the trips ``after`` put in; drivers without trips go."""
+    gone = driver_totals(before).select("driver_key", *[(-F.col(c)).alias(c) for c in TOTALS])
+    summed = totals.unionByName(gone).unionByName(driver_totals(after)).groupBy("driver_key").agg(
+        *[F.sum(c).alias(c) for c in TOTALS])
+    return summed.where("trips > 0")
+
+
+def rollup_of_totals(totals: DataFrame, slope: float = CARBON_SLOPE) -> DataFrame:
+    """The rollup that ``driver_rollup`` gives for the same trips."""
+    whole = lambda c: F.col(c) / F.lit(float(MILLIONTHS))
+    return driver_rates(totals.select(
+        "driver_key", "trips", whole("km").alias("total_km"), whole("fuel").alias("total_fuel_liters"),
+        F.col("brakes").alias("_brakes"), whole("brake_km").alias("_brake_km"),
+        safe_div(F.col("support").cast("double"), F.col("support_trips")).alias("mean_driver_support")), slope)
 
 
 def fleet_emissions(trips: DataFrame) -> DataFrame:

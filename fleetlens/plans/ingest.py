@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import driver_key
 from fleetlens.plans.outputs import table_dir
-from fleetlens.sources.tables import read_table
-from fleetlens.streaming.batches import add_batch, current_rows
+from fleetlens.sources.landing import LandedTable
+from fleetlens.sources.tables import TRIPS, table_path
 
 TRIP_TABLE = "trips_clean"
 TRIP_QUARANTINE = "trips_quarantine"
@@ -26,35 +26,26 @@ def prepare_trips(trips: DataFrame) -> DataFrame:
                               "reason": reason}).withColumn("valid", F.col("reason").isNull())
 
 
-def ingest_trips(spark: SparkSession, landed: DataFrame, batch: str, table_path: str,
-                 quarantine_path: str) -> DataFrame:
-    """Add a landed batch to the trip table and return the table: newest ``ingested_at`` per trip.
+def trip_table(spark: SparkSession, data_dir: str) -> LandedTable:
+    """The clean trip table of one data folder, partitioned by trip date."""
+    return LandedTable(spark, table_dir(spark, data_dir, TRIP_TABLE), TRIPS, "trip_id", "ingested_at",
+                       prepare=prepare_trips, partition_by="trip_date")
 
+
+def trips_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the trips landed since the last call and return the trip table: newest ``ingested_at`` per trip.
+
+    A file that was replaced is loaded again, and its old rows no longer count.
     Invalid trips stay in the table flagged. The quarantine is rewritten with
     the trips that are invalid now, so a trip corrected into a valid one leaves it.
     """
-    rows = prepare_trips(landed)
-    add_batch(rows, table_path, batch, "trip_id", "ingested_at", partition_by="trip_date")
-    table = current_rows(spark, table_path, rows.schema, "trip_id", "ingested_at")
-    table.where(~F.col("valid")).write.mode("overwrite").parquet(quarantine_path)
-    return table
-
-
-def landed_state(landed: DataFrame) -> str:
-    """A name for the present content of landed files: newest file time and row count."""
-    state = landed.agg(F.unix_micros(F.max("_metadata.file_modification_time")).alias("at"),
-                       F.count("*").alias("rows")).first()
-    return f"{state['at'] or 0}-{state['rows']}"
-
-
-def trips_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the landed trips into the trip table (partitioned by trip date) and return it."""
-    landed = read_table(spark, data_dir, "trips")
-    table = ingest_trips(spark, landed, landed_state(landed), table_dir(spark, data_dir, TRIP_TABLE),
-                         table_dir(spark, data_dir, TRIP_QUARANTINE)).drop("reason")
+    table = trip_table(spark, data_dir)
+    table.load(table_path(data_dir, "trips"))
+    trips = table.current()
+    trips.where(~F.col("valid")).write.mode("overwrite").parquet(table_dir(spark, data_dir, TRIP_QUARANTINE))
     cols = ["trip_id", "driver_id", "driver_key", "route_id", "vin", "start_date", "stop_date", "trip_date",
             "distance_km", "total_fuel_liters", "had_breakdown", "ingested_at", "valid"]
-    return table.select(*cols, *[c for c in table.columns if c not in cols])
+    return trips.select(*cols, *[c for c in trips.columns if c not in [*cols, "reason"]])
 
 
 TRIPS_INGEST_SQL = """

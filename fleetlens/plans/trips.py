@@ -10,9 +10,12 @@ from fleetlens.operators import routing as R
 from fleetlens.operators import trips as TR
 from fleetlens.operators.current import current_drivers, current_routes, current_trips, valid_trips
 from fleetlens.operators.scoring import route_scores
-from fleetlens.plans.outputs import save
+from fleetlens.plans.outputs import save, table_dir
 from fleetlens.plans.scoring import _route_scores_sql
-from fleetlens.sources.tables import read_table
+from fleetlens.session import checkpoint_dir
+from fleetlens.sources.landing import LandedTable
+from fleetlens.sources.tables import TRIPS, read_table, table_path
+from fleetlens.streaming.batches import is_finished
 
 
 def _current_trips(spark, data_dir, columns: list[str] | None = None) -> DataFrame:
@@ -36,8 +39,28 @@ def driver_rollup_frame(spark, data_dir) -> DataFrame:
 
 
 def driver_rollup(spark, data_dir) -> DataFrame:
-    """Per-driver trip rollup, written as the driver rollup table."""
-    return save(spark, data_dir, "driver_rollup", driver_rollup_frame(spark, data_dir))
+    """Per-driver trip rollup, written as the driver rollup table.
+
+    Only trip files that landed or changed since the last call are read. Their
+    trips are added to the stored totals, and the versions that they replace are
+    taken out. Totals are stored for each batch of files, so a stop at any point
+    costs that batch only.
+    """
+    trips = LandedTable(spark, table_dir(spark, data_dir, "driver_trips"), TRIPS, "trip_id", "ingested_at",
+                        columns=["trip_id", "ingested_at", *TR.ROLLUP_COLUMNS])
+    newest = trips.load(table_path(data_dir, "trips"))
+    folder = table_dir(spark, data_dir, "driver_totals")
+    stored = next((n for n in range(newest, -1, -1) if is_finished(spark, f"{folder}/{n}")), -1)
+    if stored < 0:
+        totals = TR.driver_totals(trips.current())
+    elif stored < newest:
+        checkpoint_dir(spark)
+        keys = trips.changed_keys(stored).checkpoint()
+        totals = TR.changed_totals(spark.read.parquet(f"{folder}/{stored}"), trips.current(stored, keys), trips.current(keys=keys))
+    if stored < newest:
+        totals.write.mode("overwrite").parquet(f"{folder}/{newest}")
+    totals = spark.read.parquet(f"{folder}/{newest}") if newest >= 0 else totals
+    return save(spark, data_dir, "driver_rollup", TR.rollup_of_totals(totals))
 
 
 def fleet_emissions(spark, data_dir) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.plans import ingest as I
 from fleetlens.plans import telemetry as TQ
+from fleetlens.plans.outputs import table_dir
 from fleetlens.sources.tables import DRIVERS, TRIPS, read_table
 from fleetlens.streaming import jobs as SJ
 from fleetlens.streaming.batches import add_batch, current_rows
@@ -128,20 +129,19 @@ def test_stream_restart_with_new_files_equals_one_run(spark, data_root):
 
 
 def test_corrected_trip_leaves_the_quarantine(spark):
-    out = tempfile.mkdtemp(prefix="fleetlens-quarantine-")
-    table, quarantine = os.path.join(out, "t"), os.path.join(out, "q")
-
+    landing = tempfile.mkdtemp(prefix="fleetlens-quarantine-")
+    _fresh_output(spark)
     start, stop = dt.datetime(2024, 5, 1, 8), dt.datetime(2024, 5, 1, 12)
+    trip = lambda n, km, day: {"trip_id": n, "vin": f"V{n}", "start_date": start, "stop_date": stop, "distance_km": km,
+                               "ingested_at": dt.datetime(2024, 5, day)}
+
+    def land(rows):
+        _rows(spark, TRIPS, rows).coalesce(1).write.mode("append").parquet(f"{landing}/trips.parquet")
+        return I.trips_ingest(spark, landing), spark.read.parquet(table_dir(spark, landing, I.TRIP_QUARANTINE))
+
     # Made-up trips: trip 1 first arrives without a distance, trip 2 is fine.
-    first = _rows(spark, TRIPS, [{"trip_id": 1, "vin": "V1", "start_date": start, "stop_date": stop, "distance_km": None,
-                    "ingested_at": dt.datetime(2024, 5, 2)},
-                   {"trip_id": 2, "vin": "V2", "start_date": start, "stop_date": stop, "distance_km": 50.0,
-                    "ingested_at": dt.datetime(2024, 5, 2)}])
-    I.ingest_trips(spark, first, "first", table, quarantine)
-    assert [r.trip_id for r in spark.read.parquet(quarantine).collect()] == [1]
-    assert spark.read.parquet(quarantine).first().reason == "missing distance"
-    fix = _rows(spark, TRIPS, [{"trip_id": 1, "vin": "V1", "start_date": start, "stop_date": stop, "distance_km": 80.0,
-                  "ingested_at": dt.datetime(2024, 5, 3)}])
-    trips = I.ingest_trips(spark, fix, "fix", table, quarantine)
+    _, quarantine = land([trip(1, None, 2), trip(2, 50.0, 2)])
+    assert [(r.trip_id, r.reason) for r in quarantine.collect()] == [(1, "missing distance")]
+    trips, quarantine = land([trip(1, 80.0, 3)])
     assert trips.where("valid").count() == 2
-    assert spark.read.parquet(quarantine).count() == 0
+    assert quarantine.count() == 0
