@@ -1,9 +1,8 @@
 """Segmentation: standardised features, k-means with restarts over a k range,
-silhouette (exact by blocks, or against a bounded reference sample), PCA and
-segment profiles.
+the exact silhouette by blocks, PCA and segment profiles.
 
-Feature rows are few and narrow (one per driver or route), so they are cached
-once and every k-means fit is a distributed MLlib job over the cached copy.
+Feature rows are narrow (one per driver or route), so they are cached once, and
+every pass of a fit reads the cached copy.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.functions import is_number, r2
+from fleetlens.operators.cells import CELLS, cell_weights, draw_cells, squared_distances
 from fleetlens.operators.frames import attach_one_row
 
 DRIVER_FEATURES = ["safety_score", "efficiency_score", "compliance_score", "driving_aggressiveness",
@@ -24,6 +24,8 @@ ROUTE_FEATURES = ["total_distance_km", "avg_speed_kmh", "navigation_steps_count"
                   "time_variability_min", "normalized_breakdown_rate", "fuel_efficiency_lt_km"]
 K_RANGE = range(2, 11)
 SAMPLE_STEPS = 300
+#: Of the restarts of each k, so many go on over all rows.
+FINALISTS = 3
 #: Means whose rows have not changed differ by less than this share when partial sums arrive in another order.
 ROUNDING = 1e-12
 
@@ -50,36 +52,32 @@ def standardize(df: DataFrame, key: str, features: list[str]) -> DataFrame:
     return j.select(key, *[v.alias(k) for k, v in z.items()])
 
 
-def _kmeans_pp(x: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """k-means++ seeding on an in-memory sample."""
-    centers = [x[rng.integers(len(x))]]
+def _kmeans_pp(x: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """k-means++ seeding on weighted points."""
+    centers = [x[rng.choice(len(x), p=weights / weights.sum())]]
     d2 = ((x - centers[0]) ** 2).sum(axis=1)
     for _ in range(1, k):
-        total = d2.sum()
-        idx = rng.integers(len(x)) if total <= 0 else rng.choice(len(x), p=d2 / total)
-        centers.append(x[idx])
-        d2 = np.minimum(d2, ((x - x[idx]) ** 2).sum(axis=1))
+        chance = weights * d2
+        if not chance.any():
+            chance = weights
+        centers.append(x[rng.choice(len(x), p=chance / chance.sum())])
+        d2 = np.minimum(d2, ((x - centers[-1]) ** 2).sum(axis=1))
     return np.array(centers)
 
 
-def _lloyd_local(x: np.ndarray, c: np.ndarray, iters: int) -> np.ndarray:
-    """Lloyd steps on an in-memory sample until no centre moves (or ``iters`` steps).
-
-    Distances use ``|x|^2 - 2 x.c + |c|^2`` (one matrix product) and means use
-    ``bincount``; the distributed steps that follow re-check every point exactly.
-    """
+def _lloyd_local(x: np.ndarray, weights: np.ndarray, c: np.ndarray, iters: int) -> tuple[float, np.ndarray]:
+    """Lloyd steps on weighted points until no centre moves (or ``iters`` steps): their inertia and centres."""
     k, dims = c.shape
-    xx = (x * x).sum(axis=1)
     for _ in range(iters):
-        d2 = xx[:, None] - 2.0 * (x @ c.T) + (c * c).sum(axis=1)[None, :]
+        d2 = squared_distances(x, c)
         lab = np.argmin(d2, axis=1)
-        counts = np.bincount(lab, minlength=k)
-        sums = np.stack([np.bincount(lab, weights=x[:, j], minlength=k) for j in range(dims)], axis=1)
-        new = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], c)
+        total = np.bincount(lab, weights=weights, minlength=k)
+        sums = np.stack([np.bincount(lab, weights=weights * x[:, j], minlength=k) for j in range(dims)], axis=1)
+        new = np.where(total[:, None] > 0, sums / np.where(total > 0, total, 1.0)[:, None], c)
         if np.array_equal(new, c):
             break
         c = new
-    return c
+    return float((weights * squared_distances(x, c).min(axis=1)).sum()), c
 
 
 def _assign_partials(centers: np.ndarray, offsets: np.ndarray, zcols: list[str]):
@@ -109,39 +107,52 @@ def _assign_partials(centers: np.ndarray, offsets: np.ndarray, zcols: list[str])
     return run
 
 
+def draft_centres(cells: np.ndarray, weights: np.ndarray, ks, restarts: int = 10, seed: int = 42) -> dict[int, list[np.ndarray]]:
+    """The ``FINALISTS`` best of ``restarts`` seeded fits of each k to weighted cells, best first.
+
+    A k above the number of cells has no fit.
+    """
+    drafts = {}
+    for k in ks:
+        if k <= len(cells):
+            rngs = [np.random.default_rng(seed * 100003 + k * 1009 + r) for r in range(restarts)]
+            tries = [_lloyd_local(cells, weights, _kmeans_pp(cells, weights, k, rng), SAMPLE_STEPS) for rng in rngs]
+            drafts[k] = [centers for _, centers in sorted(tries, key=lambda t: t[0])[:FINALISTS]]
+    return drafts
+
+
 def batched_kmeans(points: DataFrame, zcols: list[str], ks, restarts: int = 10, seed: int = 42,
-                   sample_size: int = 10000, max_iter: int = 100_000):
-    """Lowest-inertia k-means centres for every k, from ``restarts`` seeded runs each.
-
-    Every (k, restart) model is seeded by k-means++ on a bounded hash sample
-    (and refined there), then all models take Lloyd steps together: one
-    distributed pass per step emits per-(model, cluster) partial sums, so at
-    most models x k rows reach the Spark driver. A model takes steps until none of
-    its centres moves, so every point is nearest the mean of its own cluster;
-    finished models take no part in later passes. Models still moving after
-    ``max_iter`` passes raise an error. Returns ``{k: (centers, inertia)}``.
+                   sample_size: int = CELLS, max_iter: int = 100_000):
+    """Lowest-inertia k-means centres for every k, from ``restarts`` seeded runs each: ``{k: (centers, inertia)}``.
+
+    Restarts run on at most ``sample_size`` cells, which are drawn over all rows and
+    weighted by the rows nearest to them (k-means||), so the Spark driver never holds
+    the table. A k above the number of distinct rows has no fit.
     """
-    pts = points.select(*zcols).cache()
-    h = F.xxhash64(*[F.col(c) for c in zcols], F.lit(seed))
-    sample = (pts.withColumn("_h", h).orderBy("_h").limit(sample_size).drop("_h")
-              .toPandas().to_numpy(dtype=np.float64))
-    if len(sample) == 0:
+    cells = draw_cells(points, zcols, sample_size, seed)
+    if not len(cells):
         return {}
-    models, keys = [], []
-    for k in ks:
-        if k > len(sample):
-            continue
-        for r in range(restarts):
-            rng = np.random.default_rng(seed * 100003 + k * 1009 + r)
-            models.append(_lloyd_local(sample, _kmeans_pp(sample, k, rng), SAMPLE_STEPS))
-            keys.append(k)
+    return finished_kmeans(points, zcols, draft_centres(cells, cell_weights(points, zcols, cells), ks, restarts, seed), max_iter)
+
+
+def finished_kmeans(points: DataFrame, zcols: list[str], drafts: dict[int, list[np.ndarray]], max_iter: int = 100_000):
+    """The best of each k's drafts after Lloyd steps over all rows: ``{k: (centers, inertia)}``.
+
+    All models step together: one distributed pass per step emits per-(model,
+    cluster) partial sums. A model takes steps until none of its centres moves, so
+    every point is nearest the mean of its own cluster; finished models take no
+    part in later passes. Models still moving after ``max_iter`` passes raise an error.
+    """
+    pts = points.select(*zcols).cache()
+    keys = [k for k, own in drafts.items() for _ in own]
+    models = [centers for own in drafts.values() for centers in own]
     schema = T.StructType([T.StructField("m", T.IntegerType()), T.StructField("c", T.IntegerType()),
                            T.StructField("n", T.LongType()),
                            *[T.StructField(f"s{j}", T.DoubleType()) for j in range(len(zcols))],
                            T.StructField("sse", T.DoubleType())])
     sse = np.zeros(len(models))
     moving = list(range(len(models)))
-    tolerance = ROUNDING * np.abs(sample).max()
+    tolerance = ROUNDING * max(np.abs(c).max() for c in models)
     for _ in range(max_iter):
         offsets = np.cumsum([0] + [len(models[m]) for m in moving])
         centers = np.concatenate([models[m] for m in moving])
@@ -240,15 +251,14 @@ def _partials(anchors: pd.DataFrame, refs: pd.DataFrame, zcols) -> pd.DataFrame:
     return pd.concat(out, ignore_index=True) if out else empty
 
 
-def silhouette(points: DataFrame, key: str, zcols: list[str], labels: DataFrame,
-               sample_per_cluster: int | None = None, block: int = 2048, seed: int = 11) -> DataFrame:
-    """Mean silhouette (Euclidean) of one or more labellings of the same points.
+def silhouette(points: DataFrame, key: str, zcols: list[str], labels: DataFrame, block: int = 2048,
+               seed: int = 11) -> DataFrame:
+    """Exact mean silhouette (Euclidean) of one or more labellings of the same points.
 
-    ``labels``: ``key, labelling (int), cluster (int)``. Exact by default: the
-    distance matrix is computed in blocks of ``block`` x ``block`` points inside
-    tasks and only per (point, cluster) sums leave a task. With
-    ``sample_per_cluster`` each point is compared with a seeded hash sample of at
-    most that many points per cluster (bounded work per point, unbiased means).
+    ``labels``: ``key, labelling (int), cluster (int)``. The distance matrix is
+    computed in blocks of ``block`` x ``block`` points inside tasks, and only per
+    (point, cluster) sums leave a task. Its work grows with the square of the
+    points; ``cells.estimated_silhouettes`` is the way for large tables.
     Returns ``labelling, points, silhouette``.
     """
     pts = points.select(F.col(key).cast("string").alias("_id"), *zcols)
@@ -257,11 +267,6 @@ def silhouette(points: DataFrame, key: str, zcols: list[str], labels: DataFrame,
     # Fresh column instances for the reference side, so both cogroup sides resolve.
     refs = lab.join(points.select(F.col(key).cast("string").alias("_id"),
                                   *[(F.col(c) + F.lit(0.0)).alias(c) for c in zcols]), "_id")
-    if sample_per_cluster:
-        h = F.xxhash64("_id", F.lit(seed))
-        w = Window.partitionBy("_lab", "_c").orderBy(h, "_id")
-        refs = refs.withColumn("_rn", F.row_number().over(w)).where(
-            F.col("_rn") <= F.lit(int(sample_per_cluster))).drop("_rn")
     n = pts.count()
     blocks = max(1, -(-n // block))
     anchors = pts.withColumn("_ab", F.pmod(F.xxhash64("_id", F.lit(seed + 1)), F.lit(blocks)).cast("int"))

@@ -9,15 +9,20 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import matching as M
 from fleetlens.operators import segmentation as SG
+from fleetlens.operators.cells import cell_weights, draw_cells, estimated_silhouettes
 from fleetlens.plans.outputs import save
 from fleetlens.plans.scoring import scored_drivers, scored_routes
 
+#: How far the silhouette of centres fitted to cells may be from that of the finished ones.
+DRAFT_ERROR = 0.02
+
 
 class Segmenter:
     """Standardised features, the k sweep and the chosen labelling of one table.
 
-    ``restarts`` seeded fits per k keep the lowest inertia; the exact silhouette
-    of each k's best labelling picks k (the smallest on ties).
+    ``restarts`` seeded fits per k keep the lowest inertia; the estimated silhouette
+    of each k's best labelling picks k (the smallest on ties), so the work for a
+    row does not grow with the table.
     """
 
     def __init__(self, values: DataFrame, key: str, features: list[str], order_by: str,
@@ -40,31 +45,51 @@ class Segmenter:
         return [f"z_{c}" for c in self.features]
 
     @cached_property
-    def fits(self):
-        return SG.batched_kmeans(self.zc, self.zcols, self.ks, self.restarts, self.seed)
+    def cells(self):
+        return draw_cells(self.zc, self.zcols, seed=self.seed)
+
+    @cached_property
+    def drafts(self):
+        return SG.draft_centres(self.cells, cell_weights(self.zc, self.zcols, self.cells), self.ks, self.restarts, self.seed)
+
+    @cached_property
+    def fits(self) -> dict:
+        """Each k's best fit, with centres that no longer move."""
+        return SG.finished_kmeans(self.zc, self.zcols, self.drafts)
 
     def elbow(self) -> DataFrame:
         rows = [(k, float(cost)) for k, (_, cost) in self.fits.items()]
         return self.values.sparkSession.createDataFrame(rows, "k int, inertia double")
 
+    def silhouettes(self, centers: dict) -> dict[int, float]:
+        return estimated_silhouettes(self.zc, self.zcols, centers, self.cells)
+
     @cached_property
-    def all_labels(self) -> DataFrame:
-        """``key, labelling (= k), cluster`` for every k's best fit, numbered by ``order_by``."""
-        labels = SG.label_all(self.zc, self.key, self.zcols, self.fits)
-        return SG.renumber(labels, self.values, self.key, self.order_by).checkpoint(eager=True)
+    def best(self):
+        """The k with the highest estimated silhouette, and its centres.
+
+        Only those k are fitted to the end whose drafts come within ``DRAFT_ERROR`` of the best one.
+        """
+        rough = self.silhouettes({k: own[0] for k, own in self.drafts.items()})
+        close = {k: own for k, own in self.drafts.items() if rough[k] >= max(rough.values()) - DRAFT_ERROR}
+        fits = SG.finished_kmeans(self.zc, self.zcols, close)
+        scores = self.silhouettes({k: c for k, (c, _) in fits.items()})
+        k = min(scores, key=lambda k: (-scores[k], k))
+        return k, fits[k]
 
-    def silhouettes(self, sample_per_cluster: int | None = None) -> DataFrame:
-        s = SG.silhouette(self.zc, self.key, self.zcols, self.all_labels, sample_per_cluster)
-        return s.select(F.col("labelling").cast("int").alias("k"), "silhouette")
+    @cached_property
+    def _labels(self) -> DataFrame:
+        """``key, labelling (= k), cluster`` of the chosen fit, numbered by ``order_by``."""
+        labels = SG.label_all(self.zc, self.key, self.zcols, dict([self.best]))
+        return SG.renumber(labels, self.values, self.key, self.order_by).checkpoint(eager=True)
 
     @cached_property
-    def chosen(self):
-        rows = self.silhouettes().orderBy(F.desc("silhouette"), F.asc("k")).first()
-        return int(rows.k), float(rows.silhouette)
+    def chosen(self) -> tuple[int, float]:
+        """The chosen k with its exact silhouette, which compares all pairs of rows."""
+        return self.best[0], float(SG.silhouette(self.zc, self.key, self.zcols, self._labels).first().silhouette)
 
     def labels(self) -> DataFrame:
-        k, _ = self.chosen
-        return self.all_labels.where(F.col("labelling") == F.lit(k)).select(self.key, "cluster")
+        return self._labels.select(self.key, "cluster")
 
 
 def driver_segmenter(spark: SparkSession, data_dir: str, **kw) -> Segmenter:
@@ -101,10 +126,11 @@ def driver_segments(spark, data_dir) -> DataFrame:
     return save(spark, data_dir, "drivers_clustered", labels)
 
 
-def silhouette_approx(spark, data_dir, sample_per_cluster: int = 1000) -> DataFrame:
-    """Mean silhouette of each k's labelling against at most ``sample_per_cluster``
-    reference drivers per segment: work per driver stays bounded as the fleet grows."""
-    return driver_segmenter(spark, data_dir).silhouettes(sample_per_cluster)
+def silhouette_approx(spark, data_dir) -> DataFrame:
+    """Estimated mean silhouette of each k's best labelling; the work for a driver does not grow with the fleet."""
+    segmenter = driver_segmenter(spark, data_dir)
+    rows = list(segmenter.silhouettes({k: c for k, (c, _) in segmenter.fits.items()}).items())
+    return spark.createDataFrame(rows, "k int, silhouette double")
 
 
 def pca_projection(spark, data_dir) -> DataFrame:

@@ -4,22 +4,21 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from fleetlens.operators import segmentation as SG
 from fleetlens.plans import segmentation as SQ
 
 
 def _silhouette_numpy(x, labels):
-    d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
     out = []
     for i in range(len(x)):
+        d = np.sqrt(((x - x[i]) ** 2).sum(axis=1))
         own = labels == labels[i]
         if own.sum() == 1:
             out.append(0.0)
             continue
-        a = d[i, own].sum() / (own.sum() - 1)
-        b = min(d[i, labels == c].mean() for c in set(labels) if c != labels[i])
+        a = d[own].sum() / (own.sum() - 1)
+        b = min(d[labels == c].mean() for c in set(labels) if c != labels[i])
         out.append((b - a) / max(a, b))
     return float(np.mean(out))
 
@@ -64,6 +63,33 @@ def test_silhouette_matches_brute_force(spark):
     assert got.silhouette == pytest.approx(_silhouette_numpy(x, lab), abs=1e-9)
 
 
+def test_estimates_and_fits_hold_on_a_whole_fleet(spark, data_root):
+    """Estimated silhouettes lie within 5 % of the exact ones, and inertia within 1 % of the best of ten restarts."""
+    seg = SQ.driver_segmenter(spark, f"{data_root}/sf0.1", ks=[2, 3, 5])
+    x = seg.zc.select(*seg.zcols).toPandas().to_numpy()
+    estimates = seg.silhouettes({k: c for k, (c, _) in seg.fits.items()})
+    for k, (centers, inertia) in seg.fits.items():
+        labels = ((x[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+        assert estimates[k] == pytest.approx(_silhouette_numpy(x, labels), rel=0.05)
+        assert inertia <= 1.01 * min(_plain_kmeans(x, k, seed) for seed in range(10))
+    assert seg.best[0] == max(estimates, key=estimates.get)
+
+
+def _plain_kmeans(x, k, seed):
+    c = x[np.random.default_rng(seed).choice(len(x), k, replace=False)]
+    for _ in range(200):
+        labels = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+        c = np.array([x[labels == j].mean(axis=0) if (labels == j).any() else c[j] for j in range(k)])
+    return ((x - c[labels]) ** 2).sum()
+
+
+def test_fewer_distinct_rows_than_segments(spark):
+    df = spark.createDataFrame([("A", 1.0), ("B", 1.0), ("C", 2.0), ("D", 4.0)], "id string, z_a double")
+    fits = SG.batched_kmeans(df, ["z_a"], [2, 3, 4], restarts=3)
+    assert sorted(fits) == [2, 3] and fits[3][1] == pytest.approx(0.0)
+    assert SG.batched_kmeans(df.limit(0), ["z_a"], [2]) == {}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01"])
 def test_driver_segments_are_fixed_points(spark, data_root, folder):
     seg = SQ.driver_segmenter(spark, f"{data_root}/{folder}", restarts=5)
@@ -112,8 +138,10 @@ def test_names_follow_safety(spark):
     assert contrast.gap == 20.0 and contrast.gap_percent == pytest.approx(100 * 20 / 70)
 
 
-def test_tier_silhouette_runs(spark, data_root):
-    r = SQ.tier_silhouette(spark, f"{data_root}/sf0.001").first()
-    assert r.tiers >= 1
-    assert (r.silhouette is None) == (r.tiers < 2)
-    assert F is not None
+def test_tier_silhouette_matches_brute_force(spark, data_root):
+    r = SQ.tier_silhouette(spark, f"{data_root}/sf0.1").first()
+    routes = SQ.route_values(spark, f"{data_root}/sf0.1").select("difficulty_tier", *SG.ROUTE_FEATURES).toPandas().dropna()
+    x = routes[SG.ROUTE_FEATURES].to_numpy(dtype=float)
+    tiers = routes.difficulty_tier.to_numpy()
+    assert r.tiers == len(set(tiers)) >= 2
+    assert r.silhouette == pytest.approx(_silhouette_numpy((x - x.mean(axis=0)) / x.std(axis=0), tiers), abs=1e-9)
