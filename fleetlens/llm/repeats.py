@@ -102,9 +102,10 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     runs = docs.select("doc_id", "text").mapInArrow(
         run, "places array<struct<doc_id: long, start: int>>, strings short, core long, whole long")
     core, whole = Window.partitionBy("core"), Window.partitionBy("core", "whole")
-    ranked = (runs.withColumn("alike", F.sum(F.size("places")).over(whole))
-              .withColumn("number", F.row_number().over(whole.orderBy(F.col("places")[0])))
-              .withColumn("near", F.sum(F.size("places")).over(core)).where("near > 1"))
+    # Rows dealt out by core serve the finer windows too, so they are shuffled once.
+    ranked = (runs.withColumn("near", F.sum(F.size("places")).over(core)).where("near > 1")
+              .withColumn("alike", F.sum(F.size("places")).over(whole))
+              .withColumn("number", F.row_number().over(whole.orderBy(F.col("places")[0]))))
     asked = (F.col("near") > F.col("alike")) & (F.col("number") == 1)
     return (ranked.select("strings", (F.col("alike") > 1).alias("sure"), asked.alias("asked"), F.posexplode("places").alias("k", "at"))
             .select("at.doc_id", "at.start", (F.col("at.start") + F.col("strings")).alias("stop"), "sure",
