@@ -9,7 +9,9 @@ are scored. Hits then need most of the item's question and answer in the passage
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 from itertools import islice
 
@@ -62,10 +64,28 @@ def shingles(terms: list, size: int) -> set[tuple]:
     return {tuple(terms[i:i + size]) for i in range(len(terms) - size + 1)}
 
 
+@dataclass
+class Collection:
+    """What BM25 weights need to know of all items: how many, their mean length, and how many have each term."""
+
+    items: int
+    mean_length: float
+    having: Counter[str]
+
+
+def collection(texts: Iterator[str]) -> Collection:
+    count, length, having = 0, 0, Counter()
+    for text in texts:
+        if own := words(text):
+            count, length = count + 1, length + len(own)
+            having.update(set(own))
+    return Collection(count, length / max(count, 1), having)
+
+
 class ItemIndex:
     """BM25 weights of up to ``INDEX_ITEMS`` items, with each term's largest weight per block."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], every: Collection):
         parts = [question_and_answer(text) for _, text in items]
         order = sorted(range(len(items)), key=lambda i: len(parts[i][0]) + len(parts[i][1]))
         self.items = [items[i][0] for i in order]
@@ -81,9 +101,9 @@ class ItemIndex:
         counts = np.zeros((len(number), len(items)), dtype=np.float32)
         for i, own in enumerate(tokens):
             np.add.at(counts[:, i], [number[t] for t in own], 1)
-        found = (counts > 0).sum(axis=1, keepdims=True)
-        idf = np.log(1 + (len(items) - found + 0.5) / (found + 0.5))
-        norm = K1 * (1 - B + B * length / length.mean())
+        found = np.array([every.having[t] for t in number]).reshape(-1, 1)
+        idf = np.log(1 + (every.items - found + 0.5) / (found + 0.5))
+        norm = K1 * (1 - B + B * length / every.mean_length)
         self.weights = (idf * counts * (K1 + 1) / (counts + norm)).astype(np.float32)
         self.least = MIN_SCORE_SHARE * self.weights.sum(axis=0)
         starts = np.arange(0, len(items), BLOCK_ITEMS)
@@ -147,11 +167,15 @@ def question_and_answer(text: str) -> tuple[list[str], list[str]]:
 
 
 def item_indexes(benchmark: DataFrame) -> Iterator[list[ItemIndex]]:
-    """Indexes of up to ``SEARCH_ITEMS`` items at a time, so a large benchmark takes several searches."""
-    rows = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").toLocalIterator()
-    items = ((r.item_id, r.text) for r in rows if words(r.text))
+    """Indexes of up to ``SEARCH_ITEMS`` items at a time, so a large benchmark takes several searches.
+
+    Weights come from all items, so scores do not depend on how items are grouped.
+    """
+    rows = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text")
+    every = collection(r.text for r in rows.toLocalIterator())
+    items = ((r.item_id, r.text) for r in rows.toLocalIterator() if words(r.text))
     while group := list(islice(items, SEARCH_ITEMS)):
-        yield [ItemIndex(group[i:i + INDEX_ITEMS]) for i in range(0, len(group), INDEX_ITEMS)]
+        yield [ItemIndex(group[i:i + INDEX_ITEMS], every) for i in range(0, len(group), INDEX_ITEMS)]
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -184,7 +208,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, in which no benchmark item is found."""
+    """The rows of ``docs``, all columns, in which no benchmark item is found; null and empty texts hold none and stay."""
     for indexes in item_indexes(benchmark):
         shared = docs.sparkSession.sparkContext.broadcast(indexes)
 

@@ -112,8 +112,8 @@ def fit(texts: list[str], labels: list[str]) -> LanguageModel:
     return model
 
 
-def train(docs: DataFrame) -> LanguageModel:
-    """Fit on labelled documents outside the held-out third.
+def train(docs: DataFrame) -> LanguageModel | None:
+    """Fit on labelled documents outside the held-out third; None if there are none.
 
     Up to ``SAMPLE_DOCUMENTS`` documents of each language are used, the first by
     a hash of their ids, with up to ``SAMPLE_CHARS`` characters from a hashed
@@ -122,7 +122,7 @@ def train(docs: DataFrame) -> LanguageModel:
     known = docs.where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").isNotNull())
     counts = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no document outside the held-out third has a language to learn from")
+        return None
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, SAMPLE_DOCUMENTS / n))])
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
     start = 1 + F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1).cast("int")
@@ -132,13 +132,15 @@ def train(docs: DataFrame) -> LanguageModel:
     return fit([r.text for r in rows], [r.lang for r in rows])
 
 
-def languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """``doc_id, lang_pred, score`` of each row's whole text.
 
     ``lang_pred`` is a language the model has learned, or ``und`` with a score of
-    0 for a null text or one without letters. Rows are independent and other
-    columns are ignored.
+    0 for a null text or one without letters, and for every text if there is no
+    model. Rows are independent and other columns are ignored.
     """
+    if model is None:
+        return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,6 +9,7 @@ as hashes, for an exact count and the choice of the document that keeps them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -143,8 +144,10 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([columns[n] for n in schema.names], names=schema.names)
 
     plain = docs.drop("n_lines", "n_dropped")
-    lost = repeated_lines(docs).withColumnRenamed("doc_id", "_doc_id").withColumnRenamed("dropped", "_dropped")
-    joined = plain.join(lost, plain["doc_id"] == lost["_doc_id"], "left").drop("_doc_id")
+    # Names drawn anew cannot be those of columns that the documents have.
+    owner, dropped = uuid4().hex, uuid4().hex
+    lost = repeated_lines(docs).withColumnsRenamed({"doc_id": owner, "dropped": dropped})
+    joined = plain.join(lost, F.col("doc_id") == F.col(owner), "left").drop(owner)
     return joined.mapInArrow(cut, schema)
 
 

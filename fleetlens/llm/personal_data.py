@@ -29,10 +29,11 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     "number": r"(?<![0-9A-Za-z.])[0-9](?:[\x20-]?[0-9]){6,18}+(?![0-9A-Za-z])",
-    "key": r"(?<![0-9A-Za-z])(?=[0-9]{0,64}[A-Za-z])(?=[A-Za-z]{0,64}[0-9])[0-9A-Za-z]{16,64}+(?![0-9A-Za-z])",
+    "key": r"(?<![0-9A-Za-z])(?=[0-9]*+[A-Za-z])(?=[A-Za-z]*+[0-9])[0-9A-Za-z]{16,}+",
 }
 SPAN = "array<struct<kind: string, start: long, end: long, value: string, before: string>>"
 CONTEXT_CHARS = 24
+RUN = 128
 CONTEXT_WORDS = r"(?i)(token|password|secret|key|login|mail|phone|tel|call|fax|card|account|iban|\bip\b|host|server)"
 CARD_BEGINNINGS = r"^(4|5[1-5]|2[2-7]|3[47]|6011|65)"
 EM_STEPS = 50
@@ -43,21 +44,37 @@ def spans(text: Column, kind: str) -> Column:
     """All matches of a kind's pattern with their places, counted in code points from 0.
 
     Splitting at the pattern gives the text between the matches; running lengths
-    of both give the places.
+    of both give the places. Appending to a list copies it, so places are first
+    counted within runs of ``RUN`` matches, which are then moved to where they begin.
     """
     found, gaps = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0)), F.split(text, PATTERNS[kind], -1)
     empty = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPAN).alias("spans"))
 
+    def placed(start: Column, span: Column, length: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + length).alias("end"),
+                        span["value"].alias("value"), span["before"].alias("before"))
+
     def step(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["match"])
-        own = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), pair["match"].alias("value"),
-                       F.substring(pair["gap"], -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(own)).alias("spans"))
+        start, length = done["at"] + F.length(pair["gap"]), F.length(pair["match"])
+        span = {"value": pair["match"], "before": F.substring(pair["gap"], -CONTEXT_CHARS, CONTEXT_CHARS)}
+        return F.struct((start + length).alias("at"), F.concat(done["spans"], F.array(placed(start, span, length))).alias("spans"))
 
     pairs = F.arrays_zip(F.slice(gaps, F.lit(1), F.size(found)).alias("gap"), found.alias("match"))
+
+    def in_runs(pairs: Column) -> Column:
+        last = F.floor((F.greatest(F.size(pairs), F.lit(1)) - 1) / RUN).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.aggregate(F.slice(pairs, i * RUN + 1, F.lit(RUN)), empty, step))
+
+    def joined(runs: Column) -> Column:
+        first = F.array(F.lit(0).cast("long"))
+        starts = F.aggregate(runs, first, lambda known, run: F.concat(known, F.array(F.element_at(known, -1) + run["at"])))
+        return F.flatten(F.zip_with(runs, F.slice(starts, F.lit(1), F.size(runs)), lambda run, start: F.transform(
+            run["spans"], lambda s: placed(s["start"] + start, s, s["end"] - s["start"]))))
+
+    # A list of one binds its element, so that matches and runs are found once.
+    once = lambda value, use: F.transform(F.array(value), use)[0]
     trigger = text.contains("@") if kind == "email" else text.contains("+") if kind == "phone" else text.rlike("[0-9]")
-    return F.when(trigger, F.aggregate(pairs, empty, step, lambda done: done["spans"])).otherwise(F.array().cast(SPAN))
+    return F.when(trigger, once(pairs, lambda p: once(in_runs(p), joined))).otherwise(F.array().cast(SPAN))
 
 
 def digits(value: Column) -> Column:

@@ -193,7 +193,7 @@ def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """The rows of ``docs``, all columns, that score 0.5 or more."""
+    """The rows of ``docs``, all columns, that score 0.5 or more; a null text is judged as an empty one."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

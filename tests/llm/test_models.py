@@ -36,6 +36,13 @@ def test_odd_rows_get_a_result(spark, sf01, odd_documents, odd_texts, no_documen
     assert quality.quality_scores(no_documents, judged).collect() == languages.languages(no_documents, speaks).collect() == []
 
 
+def test_without_labelled_documents_every_language_is_unknown(spark, tmp_path, odd_documents, no_documents):
+    for name, docs in (("none", no_documents), ("unlabelled", odd_documents.withColumn("lang", F.lit(None).cast("string")))):
+        docs.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        rows = languages.document_languages(spark, f"{tmp_path}/{name}").collect()
+        assert len(rows) == docs.count() and {(r.lang_pred, r.score) for r in rows} <= {("und", 0.0)}
+
+
 def test_the_held_out_third_teaches_nothing(spark, sf01):
     hidden = documents(spark, sf01).withColumn("lang", F.when(held_out(F.col("doc_id")), "xx").otherwise(F.col("lang")))
     assert "xx" not in languages.train(hidden).languages

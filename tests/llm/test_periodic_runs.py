@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -12,16 +13,13 @@ from fleetlens.llm.periodic_runs import find_runs, periodic_runs, run_digests
 
 
 def plain_runs(words):
+    codes = np.unique(words, return_inverse=True)[1]
     found = {}
     for q in range(1, len(words) // 4 + 1):
-        i = 0
-        while i + q < len(words):
-            k = i
-            while k + q < len(words) and words[k] == words[k + q]:
-                k += 1
-            if k + q - i >= max(6, 4 * q):
-                found.setdefault((i, k + q - i), q)
-            i = k + 1
+        edges = np.flatnonzero(np.diff(codes[q:] == codes[:-q], prepend=False, append=False))
+        for start, stop in zip(edges[::2].tolist(), edges[1::2].tolist()):
+            if stop + q - start >= max(6, 4 * q):
+                found.setdefault((start, stop + q - start), q)
     return sorted((start, length, q) for (start, length), q in found.items())
 
 

@@ -23,8 +23,9 @@ def test_lines_stay_in_their_first_document(odd_documents, odd_texts, no_documen
             holders[key(line)].add(i)
     keep = lambda i, line: len(key(line)) < 10 or min(holders[key(line)]) == i
     expected = {i: "\n".join(x for x in (t or "").split("\n") if keep(i, x)) for i, t in odd_texts.items()}
-    clashing = odd_documents.withColumn("n_dropped", F.lit("of the input"))
+    clashing = odd_documents.withColumns({c: F.lit("of the input") for c in ("n_dropped", "_dropped", "dropped", "_doc_id", "key")})
     rows = drop_repeated_lines(clashing).collect()
+    assert {(r._dropped, r.dropped, r._doc_id, r.key) for r in rows} == {("of the input",) * 4}
     assert {r.doc_id: r.text for r in rows} == expected
     assert {r.doc_id: r.n_dropped for r in rows}[12] == 1
     assert drop_repeated_lines(no_documents).collect() == []

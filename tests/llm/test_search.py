@@ -1,6 +1,7 @@
 """Fingerprints, personal data, benchmark leaks and reply links on small made-up rows."""
 
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -56,6 +57,26 @@ def test_spans_found_by_rule(spark):
     assert personal_data.personal_data(docs.limit(0)).collect() == []
 
 
+def test_many_spans_in_one_text_take_linear_time(spark):
+    address = lambda i: f"a{i}@mail.example"
+
+    def seconds(count):
+        docs = spark.createDataFrame([(1, " ".join(map(address, range(count))))], "doc_id long, text string")
+        start = time.monotonic()
+        spans = personal_data.candidates(docs).first().base
+        assert len(spans) == count and (spans[-1].start, spans[-1].value) == (spans[-2].end + 1, address(count - 1))
+        return time.monotonic() - start
+
+    seconds(129)
+    assert seconds(40_000) < 3 * seconds(20_000) + 2
+
+
+def test_keys_of_any_length_are_candidates(spark):
+    text = f"secret {'0a' * 50} and {'1' * 90} or {'b' * 90}"
+    other = personal_data.candidates(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().other
+    assert [(s.kind, s.start, s.end) for s in other] == [("key", 7, 107)]
+
+
 def test_label_model_trusts_labelers_that_agree_with_the_rules():
     counts = {(1, 1, 1, 0): 300, (0, 1, 1, 0): 40, (0, -1, -1, 0): 200, (0, 1, -1, 0): 20}
     belief = personal_data.label_model(counts)
@@ -74,6 +95,15 @@ def test_leaked_items_are_found(spark, odd_texts, odd_documents, no_documents):
     assert decontaminate.leaks(no_documents, benchmark).collect() == decontaminate.leaks(docs, benchmark.limit(0)).collect() == []
 
 
+def test_scores_do_not_depend_on_how_items_are_grouped(spark, sf01, monkeypatch):
+    docs, benchmark = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "benchmark"))
+    rows = lambda: sorted((r.doc_id, r.item_id, round(r.score, 3)) for r in decontaminate.leaks(docs, benchmark).collect())
+    whole = rows()
+    monkeypatch.setattr(decontaminate, "INDEX_ITEMS", 32)
+    monkeypatch.setattr(decontaminate, "SEARCH_ITEMS", 96)
+    assert rows() == whole != []
+
+
 def test_replies_are_linked_through_their_quotes(spark):
     # Made-up mails for the test.
     mails = [("m", "a", 1, "user", "Shall we meet?"), ("m", "b", 2, None, "Yes.\n> shall  we\n> meet?"),

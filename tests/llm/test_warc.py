@@ -58,15 +58,18 @@ def test_pages_come_back(spark, tmp_path):
 def test_archives_are_plain_frames_with_a_dictionary(spark, tmp_path):
     path = str(tmp_path / "archives")
     write_archives(spark.createDataFrame(made_up_pages()[:300], PAGES), path, date="2024-05-06T07:08:09Z")
-    data = b"".join(open(f, "rb").read() for f in glob.glob(f"{path}/part-*"))
-    assert data[:4] == bytes.fromhex("5d2a4d18")
-    size = int.from_bytes(data[4:8], "little")
-    frames = data[8 + size:].split(bytes.fromhex("502a4d1800000000"))
-    reader = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(data[8:8 + size]))
-    texts = [reader.decompress(f) for f in frames if f]
+    texts, sizes = [], []
+    for name in glob.glob(f"{path}/part-*"):
+        data = open(name, "rb").read()
+        assert data[:4] == bytes.fromhex("5d2a4d18")
+        size = int.from_bytes(data[4:8], "little")
+        frames = [f for f in data[8 + size:].split(bytes.fromhex("502a4d1800000000")) if f]
+        reader = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(data[8:8 + size]))
+        texts += map(reader.decompress, frames)
+        sizes += map(len, frames)
     assert len(texts) == 300
     assert all(t.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n") and b"WARC-Date: 2024-05-06T07:08:09Z\r\n" in t for t in texts)
-    assert sum(map(len, frames)) < sum(len(zstandard.compress(t)) for t in texts)
+    assert sum(sizes) < sum(len(zstandard.compress(t)) for t in texts)
 
 
 def test_no_pages_and_too_few_for_a_dictionary(spark, tmp_path):
