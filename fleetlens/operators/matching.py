@@ -3,8 +3,8 @@
 * ``compatibility_pairs``: weight of every same-group (driver, route) pair.
 * ``best_driver_per_route``: each route's best (or worst) driver without
   forming pairs, through a grid of the 10,001 possible 2-decimal scores.
-* ``optimal_assignment``: exact maximum-weight assignment per group (depot):
-  lossless pruning in Spark, then one shortest-augmenting-path solve per group.
+* ``solve_groups``: exact maximum-weight assignment per group (depot): one
+  shortest-augmenting-path solve per group, after lossless pruning in Spark.
 * ``blocked_assignment``: near-optimal assignment of one large pool by solving
   hash-dealt blocks exactly and re-dealing them; never gets worse per round.
 
@@ -255,19 +255,6 @@ def solve_groups(d: DataFrame, r: DataFrame, by: list[str], prefer_low_km: bool
     return solved if with_prices else solved.drop("price")
 
 
-def optimal_assignment(drivers: DataFrame, routes: DataFrame, by: str = "depot_id",
-                       prefer_low_km: bool = False) -> DataFrame:
-    """Exact maximum-weight assignment within each ``by`` group.
-
-    Every route of a feasible group gets one distinct driver of that group; a
-    group with more routes than drivers is infeasible and yields no pairs.
-    Output: ``by, route_id, driver_id, match_score``, one row per assigned route.
-    """
-    d, r = driver_side(drivers), route_side(routes)
-    d = prune_candidates(d, r, [by], prefer_low_km)
-    return solve_groups(d, r, [by], prefer_low_km)
-
-
 def assignment_status(drivers: DataFrame, routes: DataFrame, assignment: DataFrame,
                       by: str = "depot_id") -> DataFrame:
     """Per group: eligible counts, Optimal or Infeasible, assigned count and total weight."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators import matching as M
+from fleetlens.operators import auction as AU
 from fleetlens.operators.lineage import Lineage
 from fleetlens.operators.routing import route_static_features
 from fleetlens.operators.scoring import driver_scores, route_scores
@@ -56,7 +56,7 @@ def scored_tables_export(spark: SparkSession, data_dir: str) -> DataFrame:
     drivers = save(spark, data_dir, "drivers_scored", scored_drivers(spark, data_dir))
     routes = save(spark, data_dir, "routes_scored", scored_routes(spark, data_dir).drop("tier_order"))
     x = MQ.MatchInputs(spark, data_dir, drivers, routes)
-    pairs = M.optimal_assignment(x.drivers, x.routes, "depot_id")
+    pairs = AU.optimal_assignment(x.drivers, x.routes, "depot_id")
     detail = save(spark, data_dir, "assignments", MQ.assignment_detail_of(x, pairs))
     exports = [("scored_drivers", drivers, "driver_id"), ("scored_routes", routes, "route_id"),
                ("driver_route_assignment", detail.drop("depot_id").orderBy(F.desc("match_score"), "route_id"), "route_id")]

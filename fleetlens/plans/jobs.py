@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions import signed_fixed
+from fleetlens.operators import auction as AU
 from fleetlens.operators import matching as M
 from fleetlens.operators import segmentation as SG
 from fleetlens.operators.current import current_drivers, current_routes
@@ -108,7 +109,7 @@ def matching_from(spark: SparkSession, data_dir: str, scored_drivers: DataFrame,
     and the matching report. Returns the assignment, best match first.
     """
     x = MQ.MatchInputs(spark, data_dir, scored_drivers, scored_routes)
-    pairs = save(spark, data_dir, "assignment_pairs", M.optimal_assignment(x.drivers, x.routes, "depot_id"))
+    pairs = save(spark, data_dir, "assignment_pairs", AU.optimal_assignment(x.drivers, x.routes, "depot_id"))
     detail = save(spark, data_dir, "assignments", MQ.assignment_detail_of(x, pairs))
     save(spark, data_dir, "assignment_status", M.assignment_status(x.drivers, x.routes, pairs, "depot_id"))
     save(spark, data_dir, "matching_report", MQ.matching_summary_of(x, detail), fmt="json")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions import sql as Q
+from fleetlens.operators import auction as AU
 from fleetlens.operators import matching as M
 from fleetlens.operators.frames import attach_one_row, number_rows, ranked_top
 from fleetlens.operators.profiling import equal_width_histogram
@@ -69,7 +70,7 @@ def optimal_assignment(spark, data_dir) -> DataFrame:
     The pairs are written as a table, with each depot's status beside it.
     """
     x = MatchInputs(spark, data_dir)
-    pairs = save(spark, data_dir, "optimal_assignment", M.optimal_assignment(x.drivers, x.routes, "depot_id").select(
+    pairs = save(spark, data_dir, "optimal_assignment", AU.optimal_assignment(x.drivers, x.routes, "depot_id").select(
         "depot_id", "route_id", "driver_id", "match_score"))
     save(spark, data_dir, "optimal_assignment_status", M.assignment_status(x.drivers, x.routes, pairs, "depot_id"))
     return pairs
@@ -77,7 +78,7 @@ def optimal_assignment(spark, data_dir) -> DataFrame:
 
 def assignment_status(spark, data_dir) -> DataFrame:
     x = MatchInputs(spark, data_dir)
-    a = M.optimal_assignment(x.drivers, x.routes, "depot_id")
+    a = AU.optimal_assignment(x.drivers, x.routes, "depot_id")
     return M.assignment_status(x.drivers, x.routes, a, "depot_id")
 
 
@@ -93,7 +94,7 @@ def fleet_assignment(spark, data_dir, max_gap: float = 0.01) -> DataFrame:
     The pairs are written as a table, with the total weight and its proven upper bound beside it.
     """
     x = MatchInputs(spark, data_dir)
-    pairs, report = M.blocked_assignment(x.drivers, x.routes, max_gap=max_gap)
+    pairs, report = AU.pool_assignment(x.drivers, x.routes, max_gap)
     save(spark, data_dir, "fleet_assignment_report", report)
     return save(spark, data_dir, "fleet_assignment", pairs)
 
@@ -117,7 +118,7 @@ def assignment_detail_of(x: MatchInputs, assignment: DataFrame) -> DataFrame:
 
 def assignment_detail(spark, data_dir) -> DataFrame:
     x = MatchInputs(spark, data_dir)
-    return assignment_detail_of(x, M.optimal_assignment(x.drivers, x.routes)).drop("depot_id")
+    return assignment_detail_of(x, AU.optimal_assignment(x.drivers, x.routes)).drop("depot_id")
 
 
 def unassigned_of(x: MatchInputs, assignment: DataFrame) -> DataFrame:
@@ -127,12 +128,12 @@ def unassigned_of(x: MatchInputs, assignment: DataFrame) -> DataFrame:
 
 def unassigned_drivers(spark, data_dir) -> DataFrame:
     x = MatchInputs(spark, data_dir)
-    return unassigned_of(x, M.optimal_assignment(x.drivers, x.routes))
+    return unassigned_of(x, AU.optimal_assignment(x.drivers, x.routes))
 
 
 def assignment_locations(spark, data_dir) -> DataFrame:
     x = MatchInputs(spark, data_dir)
-    return assignment_locations_of(x, M.optimal_assignment(x.drivers, x.routes))
+    return assignment_locations_of(x, AU.optimal_assignment(x.drivers, x.routes))
 
 
 def assignment_locations_of(x: MatchInputs, a: DataFrame) -> DataFrame:
@@ -157,7 +158,7 @@ def matching_summary_of(x: MatchInputs, detail: DataFrame) -> DataFrame:
 
 def matching_summary(spark, data_dir) -> DataFrame:
     x = MatchInputs(spark, data_dir)
-    return matching_summary_of(x, assignment_detail_of(x, M.optimal_assignment(x.drivers, x.routes)))
+    return matching_summary_of(x, assignment_detail_of(x, AU.optimal_assignment(x.drivers, x.routes)))
 
 
 def fit_analysis_of(detail: DataFrame) -> DataFrame:
@@ -175,19 +176,19 @@ def fit_analysis_of(detail: DataFrame) -> DataFrame:
 
 def fit_analysis(spark, data_dir) -> DataFrame:
     x = MatchInputs(spark, data_dir)
-    return fit_analysis_of(assignment_detail_of(x, M.optimal_assignment(x.drivers, x.routes)))
+    return fit_analysis_of(assignment_detail_of(x, AU.optimal_assignment(x.drivers, x.routes)))
 
 
 def assignments_by_tier(spark, data_dir) -> DataFrame:
     x = MatchInputs(spark, data_dir)
-    detail = assignment_detail_of(x, M.optimal_assignment(x.drivers, x.routes))
+    detail = assignment_detail_of(x, AU.optimal_assignment(x.drivers, x.routes))
     return (detail.where(F.col("route_difficulty").isNotNull()).groupBy("route_difficulty")
             .agg(F.count("*").alias("assignments"), F.avg("driver_score").alias("mean_driver_score")))
 
 
 def unassigned_summary(spark, data_dir) -> DataFrame:
     x = MatchInputs(spark, data_dir)
-    u = unassigned_of(x, M.optimal_assignment(x.drivers, x.routes))
+    u = unassigned_of(x, AU.optimal_assignment(x.drivers, x.routes))
     s = u.agg(F.count("*").alias("unassigned"), F.avg("driver_score_adjusted").alias("mean_score"),
               F.min("driver_score_adjusted").alias("min_score"),
               F.max("driver_score_adjusted").alias("max_score"))
@@ -211,13 +212,13 @@ def dashboard_summary_of(x: MatchInputs, detail: DataFrame) -> DataFrame:
 
 def dashboard_summary(spark, data_dir) -> DataFrame:
     x = MatchInputs(spark, data_dir)
-    return dashboard_summary_of(x, assignment_detail_of(x, M.optimal_assignment(x.drivers, x.routes)))
+    return dashboard_summary_of(x, assignment_detail_of(x, AU.optimal_assignment(x.drivers, x.routes)))
 
 
 def sorted_assignments(spark, data_dir) -> DataFrame:
     """The whole assignment, best match first, numbered without a one-partition window."""
     x = MatchInputs(spark, data_dir)
-    a = M.optimal_assignment(x.drivers, x.routes)
+    a = AU.optimal_assignment(x.drivers, x.routes)
     return number_rows(a, [F.desc("match_score"), F.asc("route_id")]).select(
         "position", "route_id", "driver_id", "match_score")
 
@@ -229,12 +230,12 @@ def top_matches_of(detail: DataFrame, k: int = 10) -> DataFrame:
 
 def top_matches(spark, data_dir, k: int = 10) -> DataFrame:
     x = MatchInputs(spark, data_dir)
-    return top_matches_of(assignment_detail_of(x, M.optimal_assignment(x.drivers, x.routes)), k)
+    return top_matches_of(assignment_detail_of(x, AU.optimal_assignment(x.drivers, x.routes)), k)
 
 
 def low_match_alerts(spark, data_dir, threshold: float = 80.0) -> DataFrame:
     x = MatchInputs(spark, data_dir)
-    detail = assignment_detail_of(x, M.optimal_assignment(x.drivers, x.routes))
+    detail = assignment_detail_of(x, AU.optimal_assignment(x.drivers, x.routes))
     return detail.where(F.col("match_score") < F.lit(float(threshold))).select(
         "route_id", "driver_id", "depot_id", "match_score", "route_difficulty", "score_difference")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import correlation, driver_key, is_number, safe_div
 from fleetlens.functions import sql as Q
+from fleetlens.operators import auction as AU
 from fleetlens.operators import matching as M
 from fleetlens.operators import recommend as RC
 from fleetlens.operators.current import current_trips
@@ -40,7 +41,7 @@ def route_histograms(spark: SparkSession, data_dir: str, bins: int = 30) -> Data
 def assignment_histograms(spark: SparkSession, data_dir: str, bins: int = 40) -> DataFrame:
     """Equal-width bins of match score and score difference over the assigned pairs."""
     x = MatchInputs(spark, data_dir)
-    detail = assignment_detail_of(x, M.optimal_assignment(x.drivers, x.routes)).checkpoint(eager=True)
+    detail = assignment_detail_of(x, AU.optimal_assignment(x.drivers, x.routes)).checkpoint(eager=True)
     return assignment_histograms_of(detail, bins)
 
 
@@ -136,8 +137,8 @@ def mileage_preference_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     The low-mileage assignment is also written as a table.
     """
     x = MatchInputs(spark, data_dir)
-    low = save(spark, data_dir, "assignment_low_km", M.optimal_assignment(x.drivers, x.routes, prefer_low_km=True))
-    return preference_impact(x.drivers, x.routes, {"coded": M.optimal_assignment(x.drivers, x.routes), "low_km": low})
+    low = save(spark, data_dir, "assignment_low_km", AU.optimal_assignment(x.drivers, x.routes, prefer_low_km=True))
+    return preference_impact(x.drivers, x.routes, {"coded": AU.optimal_assignment(x.drivers, x.routes), "low_km": low})
 
 
 def preference_impact(drivers: DataFrame, routes: DataFrame, assignments: dict[str, DataFrame]) -> DataFrame:

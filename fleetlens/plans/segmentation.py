@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators import matching as M
+from fleetlens.operators import auction as AU
 from fleetlens.operators import segmentation as SG
 from fleetlens.operators.cells import cell_weights, draw_cells, estimated_silhouettes
 from fleetlens.plans.outputs import save
@@ -188,7 +188,7 @@ def segment_assignment_mix(spark, data_dir) -> DataFrame:
     """Assignments counted by driver segment, route segment and route tier."""
     from fleetlens.plans.matching import MatchInputs, assignment_detail_of
     x = MatchInputs(spark, data_dir)
-    detail = assignment_detail_of(x, M.optimal_assignment(x.drivers, x.routes))
+    detail = assignment_detail_of(x, AU.optimal_assignment(x.drivers, x.routes))
     dl = driver_segmenter(spark, data_dir).labels().withColumnRenamed("cluster", "driver_cluster")
     rl = route_segmenter(spark, data_dir).labels().withColumnRenamed("cluster", "route_cluster")
     j = detail.join(dl, "driver_id").join(rl, "route_id")

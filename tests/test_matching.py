@@ -10,6 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from fleetlens.operators import auction as AU
 from fleetlens.operators import matching as M
 from fleetlens.operators.assignment_kernel import match_weights, max_weight_assignment
 from fleetlens.plans import matching as PM
@@ -50,7 +51,7 @@ def test_published_example_weight(spark):
 
 
 def test_both_routes_prefer_the_same_driver(spark):
-    a = M.optimal_assignment(_drivers(spark, HAND_DRIVERS), _routes(spark, HAND_ROUTES)).collect()
+    a = AU.optimal_assignment(_drivers(spark, HAND_DRIVERS), _routes(spark, HAND_ROUTES)).collect()
     assert {(r.route_id, r.driver_id) for r in a} == {("X", "B"), ("Y", "A")}
     assert sum(r.match_score for r in a) == pytest.approx(256.0)
 
@@ -58,7 +59,7 @@ def test_both_routes_prefer_the_same_driver(spark):
 def test_infeasible_depot_is_reported_and_others_unaffected(spark):
     d = _drivers(spark, HAND_DRIVERS + [("Z", 2, 70.0, 0.0, 50.0)])
     r = _routes(spark, HAND_ROUTES + [("P", 2, 50.0, 10.0), ("Q", 2, 55.0, 10.0)])
-    a = M.optimal_assignment(d, r)
+    a = AU.optimal_assignment(d, r)
     status = {x.depot_id: x for x in M.assignment_status(d, r, a).collect()}
     assert status[2].status == "Infeasible" and status[2].total_weight is None
     assert status[2].assigned == 0 and status[2].unassigned_drivers == 1
@@ -66,6 +67,34 @@ def test_infeasible_depot_is_reported_and_others_unaffected(spark):
     assert {x.route_id for x in a.collect()} == {"X", "Y"}
 
 
+def test_a_depot_sold_at_one_price_is_never_solved_in_one_task(spark, monkeypatch):
+    """Drivers above all routes: a proven optimum with ties, as many drivers as routes, and a depot with a single pair."""
+    monkeypatch.setattr(AU, "solve_groups", None)
+    rng = np.random.default_rng(11)
+    drivers, routes = [], []
+    for depot, n, m in ((1, 400, 90), (2, 30, 30), (3, 1, 1), (4, 2, 3)):
+        drivers += [(f"D{depot}-{i:03d}", depot, float(rng.integers(600, 700)) / 10, float(rng.integers(-9, 9)) * 500.0, 50.0) for i in range(n)]
+        routes += [(f"R{depot}-{i:03d}", depot, float(rng.integers(200, 500)) / 10, 60.0) for i in range(m)]
+    for low in (False, True):
+        got = AU.optimal_assignment(_drivers(spark, drivers), _routes(spark, routes), prefer_low_km=low).toPandas()
+        assert got.driver_id.is_unique and got.route_id.is_unique and set(got.depot_id) == {1, 2, 3}
+        for depot in (1, 2, 3):
+            _, _, s, b, safety = zip(*[x for x in drivers if x[1] == depot])
+            _, _, t, danger = zip(*[x for x in routes if x[1] == depot])
+            w = match_weights(s, b, safety, t, danger, low)
+            rows, _ = max_weight_assignment(w)
+            own = got[got.depot_id == depot]
+            assert len(own) == len(t)
+            assert own.match_score.sum() == pytest.approx(w[np.arange(len(t)), rows].sum(), abs=1e-6)
+
+
+def test_every_depot_of_the_largest_fleet_is_proven(spark, data_root):
+    x = PM.MatchInputs(spark, f"{data_root}/sf0.1")
+    _, report = AU.sale(M.driver_side(x.drivers), M.route_side(x.routes), "depot_id")
+    rows = report.collect()
+    assert len(rows) == 28 and all(r.status == "Optimal" and abs(r.gap) < 1e-6 for r in rows)
+
+
 def _brute(w):
     m, n = w.shape
     return max(sum(w[i, p[i]] for i in range(m)) for p in itertools.permutations(range(n), m))
@@ -80,7 +109,7 @@ score = st.integers(0, 10000).map(lambda c: c / 100.0)
 def test_assignment_equals_brute_force(spark, drivers, routes):
     dr = [(f"D{i:02d}", 1, s, b * 10, saf) for i, (s, b, saf) in enumerate(drivers)]
     rr = [(f"R{i:02d}", 1, t, dg) for i, (t, dg) in enumerate(routes)]
-    got = M.optimal_assignment(_drivers(spark, dr), _routes(spark, rr)).collect()
+    got = AU.optimal_assignment(_drivers(spark, dr), _routes(spark, rr)).collect()
     if len(rr) > len(dr):
         assert got == []
         return
@@ -98,7 +127,7 @@ def test_pruning_keeps_optimum_with_many_equal_scores(spark):
            float(rng.integers(0, 100))) for i in range(120)]
     rr = [(f"R{i:02d}", 1, float(rng.integers(3000, 8000)) / 100, float(rng.choice([10.0, 90.0])))
           for i in range(6)]
-    got = M.optimal_assignment(_drivers(spark, dr), _routes(spark, rr)).collect()
+    got = AU.optimal_assignment(_drivers(spark, dr), _routes(spark, rr)).collect()
     w = match_weights([x[2] for x in dr], [x[3] for x in dr], [x[4] for x in dr],
                       [x[2] for x in rr], [x[3] for x in rr])
     rows, _ = max_weight_assignment(w)

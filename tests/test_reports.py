@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.operators import matching as M
+from fleetlens.operators import auction as AU
 from fleetlens.operators.assignment_kernel import match_weights, max_weight_assignment
 from fleetlens.plans import matching as PM
 from fleetlens.plans import reports as R
@@ -52,7 +52,7 @@ def test_pruning_follows_the_mileage_preference(spark):
     routes = spark.createDataFrame([("R", 1, 50.0, 10.0)],
                                    "route_id string, depot_id long, route_score_final double, peligrosity_score double")
     for low, best in ((False, "busy"), (True, "idle")):
-        row = M.optimal_assignment(drivers, routes, prefer_low_km=low).first()
+        row = AU.optimal_assignment(drivers, routes, prefer_low_km=low).first()
         assert (row.driver_id, row.match_score) == (best, 114.0)
 
 
