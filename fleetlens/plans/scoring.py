@@ -13,21 +13,32 @@ from fleetlens.functions import safe_div
 from fleetlens.functions import sql as Q
 from fleetlens.operators.current import current_drivers, current_routes
 from fleetlens.operators.scoring import TIERS, driver_scores, route_scores
-from fleetlens.plans.outputs import save
-from fleetlens.sources.tables import read_table
+from fleetlens.plans.outputs import save, table_dir
+from fleetlens.sources.landing import LandedTable
+from fleetlens.sources.tables import KEYS, SCHEMAS, read_table, table_path
 
 
 # ---------------------------------------------------------------- dimensions
 
+def landed_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """All rows of a landed table that count, those of files that have been archived since included."""
+    table = LandedTable(spark, table_dir(spark, data_dir, f"{name}_landed"), SCHEMAS[name], KEYS[name], "updated_at")
+    table.load(table_path(data_dir, name))
+    return table.versions().drop("landed_as")
+
+
 def drivers_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest evaluation row per driver, with ``known_depot``, written as the driver table."""
+    """Latest evaluation row per driver, with ``known_depot``, written as the driver table.
+
+    New files add to the table and update it; a driver whose file has been archived stays.
+    """
     return save(spark, data_dir, "drivers_current",
-                current_drivers(read_table(spark, data_dir, "drivers"), read_table(spark, data_dir, "depots")))
+                current_drivers(landed_rows(spark, data_dir, "drivers"), read_table(spark, data_dir, "depots")))
 
 
 def routes_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest row per route, written as the route table."""
-    return save(spark, data_dir, "routes_current", current_routes(read_table(spark, data_dir, "routes")))
+    """Latest row per route, written as the route table; routes whose files have been archived stay."""
+    return save(spark, data_dir, "routes_current", current_routes(landed_rows(spark, data_dir, "routes")))
 
 
 def preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

@@ -14,10 +14,11 @@ import pytest
 from fleetlens.operators import trips as TR
 from fleetlens.operators.current import current_trips
 from fleetlens.plans import ingest as I
+from fleetlens.plans import scoring as S
 from fleetlens.plans import trips as T
 from fleetlens.plans.outputs import table_dir
 from fleetlens.sources.landing import LandedTable
-from fleetlens.sources.tables import TRIPS, read_table
+from fleetlens.sources.tables import DEPOTS, DRIVERS, TRIPS, read_table
 
 MORNING = 1_714_550_400_000_000_000
 
@@ -124,3 +125,21 @@ def test_only_new_files_are_read_for_the_driver_totals(spark, landing):
     found = rollup(T.driver_rollup(spark, landing))
     land(landing, "a", rows)
     assert found == rollup(TR.driver_rollup(current_trips(read_table(spark, landing, "trips"))))
+
+
+def test_current_drivers_outlive_their_files(spark, landing):
+    """Made-up drivers: the second file corrects one of the first, which has been archived by then."""
+    def land_drivers(name, *rows):
+        table = spark.createDataFrame([(d, km, dt.datetime(2024, 5, day)) for d, km, day in rows],
+                                      "driver_id string, driven_km double, updated_at timestamp_ntz")
+        empty = spark.createDataFrame([], DRIVERS)
+        empty.unionByName(table, allowMissingColumns=True).coalesce(1).write.parquet(f"{landing}/{name}")
+        os.rename(f"{landing}/{name}", f"{landing}/drivers.parquet")
+
+    spark.createDataFrame([], DEPOTS).write.parquet(f"{landing}/depots.parquet")
+    land_drivers("a", ("D1", 100.0, 1), ("D2", 200.0, 1))
+    assert S.drivers_current(spark, landing).count() == 2
+    os.rename(f"{landing}/drivers.parquet", f"{landing}/archived")
+    land_drivers("b", ("D2", 250.0, 2), ("D3", 300.0, 2))
+    found = {r.driver_id: r.driven_km for r in S.drivers_current(spark, landing).collect()}
+    assert found.keys() == {"D1", "D2", "D3"} and found["D2"] == 250.0
