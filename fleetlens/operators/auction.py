@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators.frames import number_rows
+from fleetlens.operators.frames import place_within
 from fleetlens.operators.matching import (
     best_driver_per_route, blocked_assignment, driver_side, prune_candidates, route_side, solve_groups, weight_expr)
 from fleetlens.session import checkpoint_dir
@@ -26,13 +26,6 @@ from fleetlens.session import checkpoint_dir
 ROUNDING = 1e-9
 
 
-def place_within(df: DataFrame, groups: list[str], order) -> DataFrame:
-    """Add ``place``: 1, 2, ... within each group, without a task that holds a whole group."""
-    numbered = number_rows(df, [*groups, *order])
-    first = numbered.groupBy(*groups).agg(F.min("position").alias("_first"))
-    return numbered.join(first, groups).withColumn("place", F.col("position") - F.col("_first") + 1).drop("position", "_first")
-
-
 def sale(d: DataFrame, r: DataFrame, by: str, prefer_low_km: bool = False) -> tuple[DataFrame, DataFrame]:
     """``(pairs, report)`` for the groups that have a driver for every route.
 

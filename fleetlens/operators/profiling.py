@@ -1,7 +1,7 @@
 """Profiling operators: shapes, summaries, quantiles, histograms and correlations.
 
-Every statistic is one aggregate pass (partial aggregation before the shuffle);
-wide tables are reshaped with ``stack`` after aggregating, never before.
+Every statistic but the quartiles is one aggregate pass (partial aggregation
+before the shuffle), and wide tables are reshaped after it. Quartiles sort the values.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions import is_number, safe_div
-from fleetlens.operators.frames import attach_one_row
+from fleetlens.operators.frames import attach_one_row, place_within
 
 
 def _bin_index(x: Column, lo: Column, hi: Column, bins: int) -> Column:
@@ -107,26 +107,28 @@ def column_stats(df: DataFrame, cols: list[str], table: str | None = None) -> Da
     return wide.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
 
 
-def describe_columns(df: DataFrame, cols: list[str], exact: bool = True,
-                     accuracy: int = 10000) -> DataFrame:
-    """count, mean, sample std, min, linear-interpolated quartiles and max per column.
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-    ``exact`` uses ``percentile`` (linear interpolation at ``q*(n-1)``, as pandas
-    does); otherwise ``percentile_approx`` with bounded memory per column.
+
+def quartiles(df: DataFrame, cols: list[str]) -> DataFrame:
+    """``column_name, p25, p50, p75``: exact quartiles over numbers, interpolated at ``q * (n - 1)`` as pandas does.
+
+    All values are sorted across the cluster and numbered, so no task holds a
+    column; equal values are told apart by row, so a frequent one is split too.
     """
-    aggs = []
-    for c in cols:
-        x = F.when(is_number(c), F.col(c).cast("double"))
-        qs = (F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))) if exact
-              else F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy))
-        aggs += [F.count(x).alias(f"n_{c}"), F.avg(x).alias(f"mean_{c}"),
-                 F.stddev_samp(x).alias(f"std_{c}"), F.min(x).alias(f"min_{c}"),
-                 qs.alias(f"q_{c}"), F.max(x).alias(f"max_{c}")]
-    wide = df.agg(*aggs)
-    rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"n_{c}").alias("count"),
-                     F.col(f"mean_{c}").alias("mean"), F.col(f"std_{c}").alias("std"),
-                     F.col(f"min_{c}").alias("min"), F.col(f"q_{c}")[0].cast("double").alias("p25"),
-                     F.col(f"q_{c}")[1].cast("double").alias("p50"),
-                     F.col(f"q_{c}")[2].cast("double").alias("p75"),
-                     F.col(f"max_{c}").alias("max")) for c in cols]
-    return wide.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
+    values = [F.struct(F.lit(c).alias("column_name"), F.when(is_number(c), F.col(c).cast("double")).alias("value")) for c in cols]
+    long = (df.select(F.explode(F.array(*values)).alias("_v")).select("_v.*").where(F.col("value").isNotNull())
+            .withColumn("row", F.monotonically_increasing_id()))
+    placed = place_within(long, ["column_name"], ["value", "row"])
+    # One row for each column.
+    counts = F.broadcast(placed.groupBy("column_name").agg(F.count("*").alias("n")))
+    away = {name: F.abs(F.col("place") - F.lit(1.0) - F.lit(q) * (F.col("n") - 1)) for name, q in QUARTILES.items()}
+    return placed.join(counts, "column_name").groupBy("column_name").agg(
+        *[F.sum(F.when(d < 1, (1 - d) * F.col("value"))).alias(name) for name, d in away.items()])
+
+
+def describe_columns(df: DataFrame, cols: list[str]) -> DataFrame:
+    """count, mean, sample std, min, exact quartiles and max per column over numbers."""
+    stats = column_stats(df, cols).withColumnRenamed("n", "count")
+    return stats.join(F.broadcast(quartiles(df, cols)), "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min", *QUARTILES, "max")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.frames import number_rows, rank_within
+from fleetlens.operators.profiling import describe_columns
 
 
 @pytest.mark.parametrize("buckets", [4, 64])
@@ -38,3 +40,15 @@ def test_number_rows_is_a_dense_sequence(spark):
     got = number_rows(df, [F.desc("k")], "pos").orderBy("pos").collect()
     assert [r.pos for r in got] == list(range(1, 5001))
     assert [r.k for r in got] == sorted((r.k for r in got), reverse=True)
+
+
+def test_quartiles_equal_those_of_all_values_at_once(spark):
+    rng = np.random.default_rng(2)
+    table = pd.DataFrame({"often": np.where(rng.random(5001) < 0.4, 7.0, rng.normal(7, 3, 5001)), "gone": np.nan,
+                          "few": [1.0, 4.0] + [np.nan] * 4999, "whole": np.arange(5001)})
+    df = spark.createDataFrame(table).repartition(5).withColumn("few", F.when(~F.isnan("few"), F.col("few")))
+    rows = {r.column_name: r for r in describe_columns(df, list(table)).collect()}
+    assert rows["gone"]["count"] == 0 and rows["gone"].p50 is None
+    for c in ("often", "few", "whole"):
+        expected = table[c].describe()
+        assert [rows[c][k] for k in ("count", "mean", "std", "min", "p25", "p50", "p75", "max")] == pytest.approx(expected.tolist())
