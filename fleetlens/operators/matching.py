@@ -83,6 +83,19 @@ def compatibility_pairs(drivers: DataFrame, routes: DataFrame, by: str = "depot_
                         weight_expr(prefer_low_km=prefer_low_km).alias("match_score"))
 
 
+def pair_weights(drivers: DataFrame, routes: DataFrame, by: str = "depot_id") -> DataFrame:
+    """``match_score, pairs``: the weights of all pairs sharing ``by``, without a row for each pair.
+
+    Routes of one group with equal scores weigh the same for a driver, if both or
+    neither are dangerous. There are at most two such kinds for each of the
+    ``SCORE_LEVELS``, so the work for a driver stays level as routes are added.
+    """
+    hot = F.col("danger") > F.lit(DANGER_THRESHOLD)
+    kinds = route_side(routes).groupBy(by, "t", hot.alias("_hot")).agg(F.count("*").alias("pairs")).withColumn(
+        "danger", F.when(F.col("_hot"), F.lit(100.0)).otherwise(F.lit(0.0)))
+    return driver_side(drivers).join(kinds, by).select(weight_expr().alias("match_score"), "pairs")
+
+
 # ------------------------------------------------------------------ score grid
 
 def _level(x: Column) -> Column:

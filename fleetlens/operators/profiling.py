@@ -30,23 +30,26 @@ def _bin_index(x: Column, lo: Column, hi: Column, bins: int) -> Column:
     return F.when((down < F.lit(bins - 1)) & (x >= edge(down + F.lit(1))), down + F.lit(1)).otherwise(down)
 
 
-def equal_width_histogram(df: DataFrame, col: str, bins: int, group: str | None = None) -> DataFrame:
+def equal_width_histogram(df: DataFrame, col: str, bins: int, group: str | None = None,
+                          times: str | None = None) -> DataFrame:
     """Counts in ``bins`` equal-width bins over [min, max] of ``col`` (per ``group``).
 
     Bin ``i`` (1-based) covers ``[lo, hi)`` and the last also holds the maximum;
     a constant column is widened by 0.5 each way. Every bin gets a row, empty
-    bins with count 0. Nulls and NaNs are skipped.
+    bins with count 0. Nulls and NaNs are skipped. A row counts as often as its
+    column ``times`` says, once if there is none.
     """
     keys = [group] if group else []
-    vals = df.where(is_number(col)).select(*keys, F.col(col).cast("double").alias("_x"))
+    vals = df.where(is_number(col)).select(*keys, F.col(col).cast("double").alias("_x"),
+                                           (F.col(times) if times else F.lit(1)).alias("_n"))
     stats = vals.groupBy(*keys).agg(F.min("_x").alias("_a"), F.max("_x").alias("_b"))
     same = F.col("_a") == F.col("_b")
     stats = stats.select(*keys, F.when(same, F.col("_a") - F.lit(0.5)).otherwise(F.col("_a")).alias("_lo"),
                          F.when(same, F.col("_b") + F.lit(0.5)).otherwise(F.col("_b")).alias("_hi"))
     placed = (vals.join(stats, keys) if keys else attach_one_row(vals, stats))
-    placed = placed.select(*keys, (_bin_index(F.col("_x"), F.col("_lo"), F.col("_hi"), bins)
-                                   + F.lit(1)).alias("bin"))
-    counts = placed.groupBy(*keys, "bin").agg(F.count("*").alias("count"))
+    placed = placed.select(*keys, "_n", (_bin_index(F.col("_x"), F.col("_lo"), F.col("_hi"), bins)
+                                         + F.lit(1)).alias("bin"))
+    counts = placed.groupBy(*keys, "bin").agg(F.sum("_n").alias("count"))
     step = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
     frame = stats.select(*keys, "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     frame = frame.select(*keys, F.col("bin").cast("int").alias("bin"),

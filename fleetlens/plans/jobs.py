@@ -19,7 +19,7 @@ from fleetlens.operators import auction as AU
 from fleetlens.operators import matching as M
 from fleetlens.operators import segmentation as SG
 from fleetlens.operators.current import current_drivers, current_routes
-from fleetlens.operators.profiling import describe_columns, equal_width_histogram, pearson_matrix
+from fleetlens.operators.profiling import describe_columns, pearson_matrix
 from fleetlens.operators.scoring import ROUTE_METRICS
 from fleetlens.plans import ingest, telemetry, trips
 from fleetlens.plans import matching as MQ
@@ -141,9 +141,7 @@ def dashboard(spark: SparkSession, data_dir: str, histogram_bins: int = 40) -> D
     save(spark, data_dir, "dashboard_top_drivers", SQ.top_drivers_of(drivers))
     save(spark, data_dir, "dashboard_tier_counts", SQ.tier_counts_of(routes))
     save(spark, data_dir, "dashboard_map_points", MQ.assignment_locations_of(x, pairs))
-    weights = M.compatibility_pairs(x.drivers, x.routes, "depot_id")
-    save(spark, data_dir, "dashboard_compatibility_histogram",
-         equal_width_histogram(weights, "match_score", histogram_bins).withColumnRenamed("count", "pairs"))
+    save(spark, data_dir, "dashboard_compatibility_histogram", MQ.compatibility_histogram_of(x, histogram_bins))
     return save(spark, data_dir, "dashboard_summary", MQ.dashboard_summary_of(x, detail))
 
 

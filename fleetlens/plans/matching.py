@@ -240,10 +240,14 @@ def low_match_alerts(spark, data_dir, threshold: float = 80.0) -> DataFrame:
         "route_id", "driver_id", "depot_id", "match_score", "route_difficulty", "score_difference")
 
 
+def compatibility_histogram_of(x: MatchInputs, bins: int = 40) -> DataFrame:
+    weights = M.pair_weights(x.drivers, x.routes)
+    return equal_width_histogram(weights, "match_score", bins, times="pairs").withColumnRenamed("count", "pairs")
+
+
 def compatibility_histogram(spark, data_dir, bins: int = 40) -> DataFrame:
-    """Same-depot pair weights in equal-width bins; pairs are counted, never collected."""
-    pairs = compatibility_pairs(spark, data_dir)
-    return equal_width_histogram(pairs, "match_score", bins).withColumnRenamed("count", "pairs")
+    """Same-depot pair weights in equal-width bins; alike routes are weighed once."""
+    return compatibility_histogram_of(MatchInputs(spark, data_dir), bins)
 
 
 # ------------------------------------------------------------------ reference SQL

@@ -95,6 +95,16 @@ def test_every_depot_of_the_largest_fleet_is_proven(spark, data_root):
     assert len(rows) == 28 and all(r.status == "Optimal" and abs(r.gap) < 1e-6 for r in rows)
 
 
+def test_alike_routes_are_weighed_once(spark):
+    drivers = [(f"D{i}", 1 + i % 2, 40.0 + i, 10.0 * i, 50.0) for i in range(10)]
+    routes = [(f"R{i:03d}", 1 + i % 2, 45.0, 90.0 if i % 3 else 10.0) for i in range(300)]
+    weights = M.pair_weights(_drivers(spark, drivers), _routes(spark, routes))
+    pairs = M.compatibility_pairs(_drivers(spark, drivers), _routes(spark, routes))
+    assert weights.count() == 20
+    assert {r.match_score: r.pairs for r in weights.groupBy("match_score").agg(F.sum("pairs").alias("pairs")).collect()} == {
+        r.match_score: r["count"] for r in pairs.groupBy("match_score").count().collect()}
+
+
 def _brute(w):
     m, n = w.shape
     return max(sum(w[i, p[i]] for i in range(m)) for p in itertools.permutations(range(n), m))
