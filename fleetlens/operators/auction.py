@@ -87,10 +87,10 @@ def optimal_assignment(drivers: DataFrame, routes: DataFrame, by: str = "depot_i
 def pool_assignment(drivers: DataFrame, routes: DataFrame, max_gap: float = 0.01, prefer_low_km: bool = False):
     """``(pairs, report)`` for all drivers and routes as one pool, within ``max_gap`` (a share) of the greatest total.
 
-    A sale comes first at any size; ``blocked_assignment`` takes over where its bound is too far away.
+    A sale comes first at any size; ``blocked_assignment`` takes over where it is not proven to be the best.
     """
     pool = lambda side: side.drop("depot_id").withColumn("pool", F.lit(0))
     pairs, report = sale(pool(driver_side(drivers)), pool(route_side(routes)), "pool", prefer_low_km)
-    if report.where(F.col("gap") <= F.lit(max_gap) * F.abs("upper_bound")).isEmpty():
+    if report.where("status = 'Optimal'").isEmpty():
         return blocked_assignment(drivers, routes, max_gap=max_gap, prefer_low_km=prefer_low_km)
     return pairs.drop("pool"), report.drop("pool")

@@ -204,6 +204,17 @@ def test_fleet_assignment_is_written_with_its_proof(spark, data_root):
     assert spark.read.parquet(table_dir(spark, data_dir, "fleet_assignment")).count() == proof.routes
 
 
+def test_a_small_pool_is_always_solved_exactly(spark):
+    """Made-up pools: one is sold at one price, the other has a dangerous route that pays for safety."""
+    drivers = [("A", 1, 60.0, 0.0, 10.0), ("B", 2, 61.0, 0.0, 90.0), ("C", 1, 62.0, 0.0, 100.0)]
+    for danger, best in ((10.0, {"A", "B"}), (90.0, {"A", "C"})):
+        pairs, report = AU.pool_assignment(_drivers(spark, drivers), _routes(spark, [("X", 1, 40.0, danger), ("Y", 2, 41.0, 10.0)]))
+        assert {r.driver_id for r in pairs.collect()} == best
+        assert report.first().status == "Optimal"
+    pairs, report = AU.pool_assignment(_drivers(spark, drivers[:1]), _routes(spark, [("X", 1, 40.0, 1.0), ("Y", 2, 41.0, 1.0)]))
+    assert pairs.count() == 0 and report.first().status == "Infeasible"
+
+
 def test_blocked_assignment_single_block_is_exact(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     x = PM.MatchInputs(spark, data_dir)
