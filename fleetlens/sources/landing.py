@@ -90,9 +90,23 @@ class LandedTable:
         notes, fs = _hadoop(self.spark, f"{self.path}/_files")
         if not fs.exists(notes):
             return []
-        found = [Batch(**json.loads(r.value)) for r in self.spark.read.text(f"{self.path}/_files/*").collect()]
-        return sorted((b for b in found if (until is None or b.number <= until) and is_finished(self.spark, self.folder(b.number))),
-                      key=lambda b: b.number)
+        numbers = sorted(int(status.getPath().getName()) for status in fs.listStatus(notes))
+        return [Batch(**json.loads(self._read_note(n))) for n in numbers
+                if (until is None or n <= until) and is_finished(self.spark, self.folder(n))]
+
+    def _read_note(self, number: int) -> str:
+        note, fs = _hadoop(self.spark, f"{self.path}/_files/{number}")
+        stream = fs.open(note)
+        try:
+            return self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def _write_note(self, batch: Batch) -> None:
+        note, fs = _hadoop(self.spark, f"{self.path}/_files/{batch.number}")
+        stream = fs.create(note, True)
+        stream.write(bytearray(json.dumps(vars(batch)).encode()))
+        stream.close()
 
     def folder(self, number: int) -> str:
         return f"{self.path}/batch={number}"
@@ -115,8 +129,7 @@ class LandedTable:
 
     def _store(self, rows: DataFrame, batch: Batch) -> None:
         """Write the note first: it counts once the batch beside it is finished."""
-        note = self.spark.createDataFrame([(json.dumps(vars(batch)),)], "value string")
-        note.coalesce(1).write.mode("overwrite").text(f"{self.path}/_files/{batch.number}")
+        self._write_note(batch)
         # One version per key and file, so that a file can be withdrawn without those of the others.
         rows = rows.select(*self.schema.names, "landed_as").withColumn("version", F.struct(self.key, "landed_as"))
         newest = latest_per_key(rows, "version", self.order).drop("version")
