@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from fleetlens.operators import cells
 from fleetlens.operators import segmentation as SG
 from fleetlens.plans import segmentation as SQ
 
@@ -145,3 +146,43 @@ def test_tier_silhouette_matches_brute_force(spark, data_root):
     tiers = routes.difficulty_tier.to_numpy()
     assert r.tiers == len(set(tiers)) >= 2
     assert r.silhouette == pytest.approx(_silhouette_numpy((x - x.mean(axis=0)) / x.std(axis=0), tiers), abs=1e-9)
+
+
+def test_fits_need_few_passes_over_the_table(spark, monkeypatch):
+    """Steps are taken with the rows near the borders, and the result is still a fixed point of all rows."""
+    x = np.random.default_rng(4).normal(size=(6000, 2))
+    df = spark.createDataFrame(x.tolist(), "z_a double, z_b double")
+    passes, steps = [], []
+    body, between = SG._step_partials, SG._steps_between_passes
+    monkeypatch.setattr(SG, "OPEN_ROWS", 1500)
+    monkeypatch.setattr(SG, "_step_partials", lambda *a: passes.append(1) or body(*a))
+
+    def counted(*args):
+        centers, moved = between(*args)
+        steps.append(moved)
+        return centers, moved
+
+    monkeypatch.setattr(SG, "_steps_between_passes", counted)
+    centers, inertia = SG.finished_kmeans(df, ["z_a", "z_b"], {6: [x[:6]]})[6]
+    d = ((x[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
+    labels = d.argmin(axis=1)
+    assert np.allclose(centers, [x[labels == c].mean(axis=0) for c in range(6)], atol=1e-9)
+    assert inertia == pytest.approx(d.min(axis=1).sum())
+    assert len(passes) < sum(steps) / 2
+
+
+def test_exact_silhouette_shuffles_in_proportion_to_the_points(spark, monkeypatch):
+    """However many points there are, each is copied to a fixed number of blocks at most."""
+    x = np.random.default_rng(6).normal(size=(200, 2))
+    lab = (x[:, 0] > 0).astype(int)
+    pts = spark.createDataFrame([(f"P{i:03d}", *map(float, p)) for i, p in enumerate(x)], "id string, z_a double, z_b double")
+    labels = spark.createDataFrame([(f"P{i:03d}", 1, int(c)) for i, c in enumerate(lab)], "id string, labelling int, cluster int")
+    monkeypatch.setattr(SG, "MOST_BLOCKS", 3)
+    monkeypatch.setattr(SG, "TILE", 16)
+    assert SG.silhouette(pts, "id", ["z_a", "z_b"], labels, block=5).first().silhouette == pytest.approx(
+        _silhouette_numpy(x, lab), abs=1e-9)
+
+
+def test_distances_to_all_cells_take_little_memory():
+    """Several such matrices exist at once in every Python worker."""
+    assert cells.BLOCK * cells.CELLS * 8 <= 8_000_000
