@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fleetlens.operators import frames
 from fleetlens.operators.frames import number_rows, rank_within
 from fleetlens.operators.profiling import describe_columns
 
@@ -52,3 +53,15 @@ def test_quartiles_equal_those_of_all_values_at_once(spark):
     for c in ("often", "few", "whole"):
         expected = table[c].describe()
         assert [rows[c][k] for k in ("count", "mean", "std", "min", "p25", "p50", "p75", "max")] == pytest.approx(expected.tolist())
+
+
+def test_pairs_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
+    """A group that fits one task as rows is still split when its pairs do not."""
+    monkeypatch.setattr(frames, "TASK_PAIRS", 100)
+    many = spark.createDataFrame([(i, i % 2) for i in range(60)] + [(99, None)], "driver int, depot int").coalesce(1)
+    few = spark.createDataFrame([(i, 0) for i in range(40)] + [(40, 1), (41, None)], "route int, depot int")
+    pairs = frames.pairs_sharing(many, few, "depot", "driver")
+    got = pairs.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.driver, r.route) for r in got) == sorted(
+        [(d, r) for d in range(0, 60, 2) for r in range(40)] + [(d, 40) for d in range(1, 60, 2)])
+    assert len({r.task for r in got}) > 4
