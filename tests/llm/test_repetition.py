@@ -2,12 +2,13 @@
 
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components
 from fleetlens.llm.lines import drop_repeated_lines
-from fleetlens.llm.near_duplicates import near_duplicates, one_of_each
+from fleetlens.llm.near_duplicates import meeting_keys, near_duplicates, one_of_each
 from fleetlens.llm.repeats import LENGTH, without_repeats
 
 
@@ -74,6 +75,26 @@ def test_near_duplicates_match_all_pairs(odd_documents, groups, no_documents):
     assert near_duplicates(no_documents).collect() == []
 
 
+def test_pairs_at_the_limit_are_never_missed(spark):
+    # Made-up texts of eight and nine words: four of five shingles are shared. Minimum hashes miss these pairs.
+    numbers = [2668700, 3079761, 6312312, 6574382, 6934786, 7634468]
+    texts = [" ".join(f"{c}{n}" for c in letters) for n in numbers for letters in ("abcdefgh", "abcdefghi")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == {i: i - i % 2 for i in range(len(texts))}
+
+
+def test_similar_sets_of_any_size_share_a_key():
+    draw = np.random.default_rng(5)
+    for size in [*range(1, 300), 1023, 1024, 5000]:
+        pool = draw.integers(0, 1 << 64, 2 * size + 2, dtype=np.uint64)
+        # A superset, and a set of equal size with as many shingles exchanged, both as different as similar sets can be.
+        more, changed = size // 4, size // 9
+        pairs = [pool[:size], pool[:size + more], pool[changed:size + changed]]
+        keys, owner = meeting_keys([np.sort(s) for s in pairs])
+        first = set(keys[owner == 0].tolist())
+        assert first & set(keys[owner == 1].tolist()) and first & set(keys[owner == 2].tolist()), size
+
+
 def test_one_document_of_each_group_stays(odd_documents, groups):
     kept = one_of_each(odd_documents)
     assert kept.columns == odd_documents.columns
