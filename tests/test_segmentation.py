@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from fleetlens.operators import cells
@@ -51,6 +52,21 @@ def test_unfinished_centres_are_never_returned(spark):
     assert inertia == pytest.approx(d.min(axis=1).sum())
 
 
+def test_a_pass_sends_few_frames():
+    x = np.random.default_rng(4).normal(size=(9000, 2))
+    models = [x[:k] for k in (2, 3, 5)]
+    frames = list(SG._step_partials(models, [np.inf, 0.1, 0.0], ["a", "b"])(iter([pd.DataFrame(x, columns=["a", "b"])])))
+    # The rows near borders for all models, the sums and the counts by margin.
+    assert len(frames) == 3
+    rows = pd.concat(frames)
+    counted = rows[rows.c > SG.MARGIN_COUNTS].groupby("m").n.sum()
+    assert counted.tolist() == [9000, 9000, 9000]
+    for m, centers in enumerate(models):
+        d2 = ((x[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
+        assert rows[rows.m == m].sse.sum() == pytest.approx(d2.min(axis=1).sum())
+        assert rows[(rows.m == m) & (rows.c > SG.MARGIN_COUNTS)].s0.sum() == pytest.approx(x[:, 0].sum())
+
+
 def test_silhouette_matches_brute_force(spark):
     rng = np.random.default_rng(9)
     x = rng.normal(size=(60, 2))
