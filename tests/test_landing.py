@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import shutil
 import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens.operators import trips as TR
 from fleetlens.operators.current import current_trips
@@ -51,6 +53,19 @@ def kilometres(df):
     return {r.trip_id: r.distance_km for r in df.collect()}
 
 
+def test_few_current_rows_are_found_without_shuffling_all(spark, landing):
+    land(landing, "a", [trip(1, None, 2), trip(2, None, 2), trip(3, 50.0, 2), trip(4, 60.0, 2), trip(5, None, 2) | {"trip_id": None}])
+    land(landing, "b", [trip(1, 70.0, 3), trip(2, 80.0, 1), trip(3, -1.0, 3)])
+    I.trips_ingest(spark, landing)
+    table = I.trip_table(spark, landing)
+    invalid = table.current_where(~F.col("valid"))
+    assert {r.trip_id: r.reason for r in invalid.collect()} == {
+        2: "missing distance", 3: "distance not positive", None: "missing distance"}
+    assert sorted(map(str, invalid.collect())) == sorted(map(str, table.current().where(~F.col("valid")).collect()))
+    # The condition is part of the scan, so it comes before any shuffle.
+    assert re.search(r"PushedFilters: \[[^]]*\bvalid\b", invalid._jdf.queryExecution().executedPlan().toString())
+
+
 def test_a_replaced_file_with_the_same_time_and_row_count_counts(spark, landing):
     land(landing, "a", [trip(1, 100.0, 2), trip(2, 50.0, 2)])
     assert kilometres(I.trips_ingest(spark, landing)) == {1: 100.0, 2: 50.0}
