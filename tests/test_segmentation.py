@@ -187,6 +187,31 @@ def test_fits_need_few_passes_over_the_table(spark, monkeypatch):
     assert len(passes) < sum(steps) / 2
 
 
+def test_passes_hardly_grow_with_the_table(spark, monkeypatch):
+    """Where a pass can send few of the rows, estimated steps replace most passes, and the result is still a fixed point."""
+    x = np.random.default_rng(9).normal(size=(20_000, 2))
+    df = spark.createDataFrame(pd.DataFrame(x, columns=["z_a", "z_b"])).repartition(2).cache()
+    passes, body = [], SG._step_partials
+    monkeypatch.setattr(SG, "OPEN_ROWS", 1000)
+    monkeypatch.setattr(SG, "_step_partials", lambda *a: passes.append(1) or body(*a))
+    centers, inertia = SG.finished_kmeans(df, ["z_a", "z_b"], {6: [x[:6]]})[6]
+    d = ((x[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
+    labels = d.argmin(axis=1)
+    assert np.allclose(centers, [x[labels == c].mean(axis=0) for c in range(6)], atol=1e-9)
+    assert inertia == pytest.approx(d.min(axis=1).sum())
+    assert len(passes) <= 12
+
+
+def test_rows_sent_stand_for_all_rows():
+    """Few rows far from borders are sent, each counts for several, and the sums of all rows stay exact."""
+    x = np.random.default_rng(9).normal(size=(50_000, 2))
+    parts = pd.concat(SG._step_partials([x[:4]], [0.01], ["a", "b"])(iter([pd.DataFrame(x, columns=["a", "b"])])))
+    sent = parts[parts.c == SG.OPEN]
+    assert len(sent) < 5000 and sent.n.min() == 1 and sent.n.max() > 16
+    assert sent.n.sum() == pytest.approx(50_000, rel=0.1)
+    assert parts[parts.c > SG.MARGIN_COUNTS].n.sum() == 50_000
+
+
 def test_exact_silhouette_shuffles_in_proportion_to_the_points(spark, monkeypatch):
     """However many points there are, each is copied to a fixed number of blocks at most."""
     x = np.random.default_rng(6).normal(size=(200, 2))
